@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(_strip_scheme(root), "storepace", *parts)
 
 
+def materialize(df, spark: SparkSession, name: str):
+    """Write ``df`` once as Parquet under the shared work folder and read it
+    back: a full lineage cut that a lost executor cannot undo, and a small
+    plan for the many jobs that reuse the table."""
+    path = work_dir(spark, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Runtime settings the jobs rely on (all safe to set on a live session)."""
     spark.conf.set("spark.sql.adaptive.enabled", "true")
@@ -63,6 +73,7 @@ def local_session(cores: int = 8, app: str = "storepace") -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
