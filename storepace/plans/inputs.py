@@ -15,6 +15,7 @@ from storepace import config
 from storepace.functions.columns import standin_prediction
 from storepace.operators import features, hours, sales, stores
 from storepace.operators.rolling import rolling_history
+from storepace.session import ensure_checkpoint_dir
 from storepace.sources.tables import read_source
 
 CORRECTED_COLUMNS = (
@@ -76,8 +77,17 @@ def shift_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrected_rows(spark: SparkSession, data_dir: str, goal_start: dt.date | None = None) -> DataFrame:
-    """Goal days with shift features, corrected hours and spgh: the panel base."""
-    return features.corrected_goal_hours(goal_days(spark, data_dir, goal_start), shift_rows(spark, data_dir))
+    """Goal days with shift features, corrected hours and spgh: the panel base.
+
+    The base feeds several branches of every downstream plan (row windows,
+    per-key history sums, joins back), so it is computed once and cut with a
+    reliable checkpoint in the shared checkpoint folder; the scans and
+    shuffles of the transaction lines then run once per job, and a lost
+    executor recovers from the checkpoint rather than from the raw lines.
+    """
+    ensure_checkpoint_dir(spark)
+    base = features.corrected_goal_hours(goal_days(spark, data_dir, goal_start), shift_rows(spark, data_dir))
+    return base.checkpoint(eager=True)
 
 
 def with_standin(df: DataFrame) -> DataFrame:
