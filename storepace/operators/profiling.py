@@ -29,35 +29,37 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Count, mean, sample sd, min, exact interpolated quartiles and max per column."""
-    parts = []
-    for c in cols:
+    """Count, mean, sample sd, min, exact interpolated quartiles and max per
+    column, all columns in one scan, then one output row per column."""
+    aggs = []
+    for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        q = F.percentile(x, [0.25, 0.5, 0.75])
-        parts.append(
-            df.agg(
-                F.count(x).alias("count"),
-                F.avg(x).alias("mean"),
-                F.stddev_samp(x).alias("stddev"),
-                F.min(x).alias("min"),
-                q.alias("_q"),
-                F.max(x).alias("max"),
-            ).select(
+        aggs += [
+            F.count(x).alias(f"n{i}"),
+            F.avg(x).alias(f"mean{i}"),
+            F.stddev_samp(x).alias(f"sd{i}"),
+            F.min(x).alias(f"min{i}"),
+            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
+            F.max(x).alias(f"max{i}"),
+        ]
+    wide = df.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
                 F.lit(c).alias("column_name"),
-                "count",
-                "mean",
-                "stddev",
-                "min",
-                F.col("_q")[0].alias("q1"),
-                F.col("_q")[1].alias("median"),
-                F.col("_q")[2].alias("q3"),
-                "max",
+                F.col(f"n{i}").alias("count"),
+                F.col(f"mean{i}").alias("mean"),
+                F.col(f"sd{i}").alias("stddev"),
+                F.col(f"min{i}").alias("min"),
+                F.col(f"q{i}")[0].alias("q1"),
+                F.col(f"q{i}")[1].alias("median"),
+                F.col(f"q{i}")[2].alias("q3"),
+                F.col(f"max{i}").alias("max"),
             )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            for i, c in enumerate(cols)
+        ]
+    )
+    return wide.select(F.inline(rows))
 
 
 def iqr_bounds(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
