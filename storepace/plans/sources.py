@@ -84,3 +84,45 @@ def ingest_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_tables(spark, data_dir)
 
 
+
+
+def ingest_csv_dir(
+    spark: SparkSession,
+    csv_dir: str,
+    mode: str = "overwrite",
+    prefix: str = "",
+    dry_run: bool = False,
+    renames: dict[str, dict[str, str]] | None = None,
+) -> DataFrame:
+    """Load every ``*.csv`` file (or folder of CSV parts) in ``csv_dir`` into
+    a catalog table named by its sanitised upper-case file stem.
+
+    Tables that are declared sources get their declared schema; any other
+    extract keeps its header names (sanitised) with inferred types.
+    ``renames`` maps a source table to its header renames (see
+    ``read_csv_source``).
+    """
+    import os
+
+    from storepace.sources.tables import read_csv_source
+
+    if mode not in ("overwrite", "append"):
+        raise ValueError("mode must be 'overwrite' or 'append'")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    rows = []
+    for entry in sorted(os.listdir(csv_dir)):
+        if not entry.lower().endswith(".csv"):
+            continue
+        stem = entry[: -len(".csv")]
+        path = os.path.join(csv_dir, entry)
+        if stem.lower() in SOURCE_SCHEMAS:
+            df = read_csv_source(spark, path, stem.lower(), (renames or {}).get(stem.lower()))
+        else:
+            raw = spark.read.option("header", True).option("inferSchema", True).csv(path)
+            df = raw.toDF(*[catalog_name(c) for c in raw.columns])
+        target = catalog_name(stem, prefix)
+        if not dry_run:
+            df.write.mode(mode).format("parquet").option("path", f"{warehouse}/{target.lower()}").saveAsTable(target)
+        rows.append((target, int(df.count())))
+    schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
+    return spark.createDataFrame(rows, schema)

@@ -151,3 +151,43 @@ def read_source(
 
 def drop_source_order(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in SOURCE_ORDER if c in df.columns])
+
+
+def scan_table(spark: SparkSession, name: str, predicate: str | None = None) -> DataFrame:
+    """Read a catalog table, optionally filtered by a SQL predicate (pushed down)."""
+    df = spark.table(name)
+    return df.filter(predicate) if predicate else df
+
+
+def normalise_header(name: str) -> str:
+    """Header normalisation of raw extracts: trimmed and upper-cased."""
+    return name.strip().upper()
+
+
+def read_csv_source(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    renames: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a raw CSV extract of a source table into its declared schema.
+
+    Headers are normalised (trimmed, upper-cased) and mapped to the declared
+    column names through ``renames`` (normalised header -> column); columns
+    not named there match their declared name case-insensitively. Every
+    value is read as text and cast to its declared type, so IDs keep their
+    leading zeros and never pass through a number. Missing declared columns
+    are an error naming them.
+    """
+    declared = SOURCE_SCHEMAS[name]
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    mapping = {normalise_header(k): v for k, v in (renames or {}).items()}
+    by_target = {}
+    for c in raw.columns:
+        h = normalise_header(c)
+        target = mapping.get(h, h.lower())
+        by_target[target] = c
+    missing = [f.name for f in declared.fields if f.name not in by_target]
+    if missing:
+        raise SchemaMismatch(f"CSV for {name} lacks columns: " + ", ".join(missing))
+    return raw.select(*[F.col(f"`{by_target[f.name]}`").cast(f.dataType).alias(f.name) for f in declared.fields])

@@ -90,3 +90,20 @@ def test_daily_refresh_is_idempotent(spark, sf, tmp_path):
     table = spark.read.parquet(target)
     assert table.count() == len(first)
     assert all(math.isfinite(r.prediction) for r in first)
+
+
+def test_csv_sources_round_trip(spark, sf, tmp_path):
+    from storepace.plans.sources import ingest_csv_dir
+    from storepace.sources.tables import read_csv_source, read_source
+
+    goals = read_source(spark, sf, "associate_goals")
+    # Raw extracts carry other header spellings; these are made up for the test.
+    raw = goals.withColumnRenamed("store_id", "Store_Num").withColumnRenamed("associate_id", " Associate_ID ")
+    raw.write.option("header", True).csv(str(tmp_path / "associate_goals.csv"))
+    back = read_csv_source(spark, str(tmp_path / "associate_goals.csv"), "associate_goals", {"STORE_NUM": "store_id"})
+    assert back.schema == goals.schema
+    assert back.exceptAll(goals).count() == 0 and goals.exceptAll(back).count() == 0
+    out = ingest_csv_dir(
+        spark, str(tmp_path), prefix="csv ", dry_run=True, renames={"associate_goals": {"STORE_NUM": "store_id"}}
+    ).collect()
+    assert out[0].table_name == "CSV_ASSOCIATE_GOALS" and out[0].row_count == goals.count()
