@@ -68,27 +68,61 @@ SALES_FEED_DIFFERENCE_BY_DATE_SQL = inputs.with_ctes(
 FROM feed_differences GROUP BY business_date""",
 )
 
-STORE_GOAL_ATTAINMENT_SQL = """
-WITH goal_rows AS (SELECT *, row_number() OVER () AS src_pos FROM store_goals),
-first_goals AS (
+STORE_GOAL_ATTAINMENT_CTES = (
+    "goal_rows AS (SELECT *, row_number() OVER () AS src_pos FROM store_goals)",
+    """first_goals AS (
   SELECT store_id, business_date, finance_goal, store_goal
   FROM (SELECT *, row_number() OVER (PARTITION BY store_id, business_date ORDER BY src_pos) AS rn FROM goal_rows) t
-  WHERE rn = 1),
-day_sales AS (
+  WHERE rn = 1)""",
+    """day_sales AS (
   SELECT store_id, business_date, SUM(net_amount) AS net,
          SUM(CASE WHEN credit_code = '1' THEN net_amount ELSE 0 END) AS gross
-  FROM txn_lines GROUP BY store_id, business_date),
-joined AS (
+  FROM txn_lines GROUP BY store_id, business_date)""",
+    """attainment AS (
   SELECT g.*, CAST(CASE WHEN s.store_id IS NULL THEN 0 ELSE s.net END AS DECIMAL(28,2)) AS net_sales,
          CAST(CASE WHEN s.store_id IS NULL THEN 0 ELSE s.gross END AS DECIMAL(28,2)) AS gross_sales
-  FROM first_goals g LEFT JOIN day_sales s ON s.store_id = g.store_id AND s.business_date = g.business_date)
-SELECT store_id, business_date, finance_goal, store_goal, net_sales, gross_sales,
+  FROM first_goals g LEFT JOIN day_sales s ON s.store_id = g.store_id AND s.business_date = g.business_date)""",
+)
+
+STORE_GOAL_ATTAINMENT_SQL = inputs.with_ctes(
+    STORE_GOAL_ATTAINMENT_CTES,
+    """SELECT store_id, business_date, finance_goal, store_goal, net_sales, gross_sales,
        CASE WHEN store_goal IS NULL OR store_goal = 0 THEN NULL
             ELSE CAST(net_sales AS DOUBLE) / CAST(store_goal AS DOUBLE) - 1.0 END AS manager_attainment,
        CASE WHEN finance_goal IS NULL OR finance_goal = 0 THEN NULL
             ELSE CAST(net_sales AS DOUBLE) / CAST(finance_goal AS DOUBLE) - 1.0 END AS finance_attainment
-FROM joined
-"""
+FROM attainment""",
+)
+
+DISTRICT_GOAL_ATTAINMENT_SQL = inputs.with_ctes(
+    STORE_GOAL_ATTAINMENT_CTES + (inputs.STORE_MASTER_CTE,),
+    """SELECT m.region, m.district, a.business_date, CAST(COUNT(*) AS BIGINT) AS n_stores,
+       CAST(SUM(a.store_goal) AS DECIMAL(28,2)) AS store_goal, CAST(SUM(a.finance_goal) AS DECIMAL(28,2)) AS finance_goal,
+       CAST(SUM(a.net_sales) AS DECIMAL(28,2)) AS net_sales, CAST(SUM(a.gross_sales) AS DECIMAL(28,2)) AS gross_sales,
+       CASE WHEN SUM(a.store_goal) IS NULL OR SUM(a.store_goal) = 0 THEN NULL
+            ELSE CAST(SUM(a.net_sales) AS DOUBLE) / CAST(SUM(a.store_goal) AS DOUBLE) - 1.0 END AS manager_attainment,
+       CASE WHEN SUM(a.finance_goal) IS NULL OR SUM(a.finance_goal) = 0 THEN NULL
+            ELSE CAST(SUM(a.net_sales) AS DOUBLE) / CAST(SUM(a.finance_goal) AS DOUBLE) - 1.0 END AS finance_attainment
+FROM attainment a LEFT JOIN store_master m ON m.store_id = a.store_id
+GROUP BY m.region, m.district, a.business_date""",
+)
+
+FEED_COVERAGE_GAPS_SQL = inputs.with_ctes(
+    (
+        inputs.DAILY_SALES_CTE,
+        "feed_start AS (SELECT MIN(business_date) AS d0 FROM secondary_sales)",
+        """p AS (SELECT DISTINCT business_date, store_id, associate_id FROM daily_sales
+       WHERE business_date >= (SELECT d0 FROM feed_start))""",
+        "s AS (SELECT DISTINCT business_date, store_id, associate_id FROM secondary_sales)",
+    ),
+    """SELECT COALESCE(p.store_id, s.store_id) AS store_id, COALESCE(p.business_date, s.business_date) AS business_date,
+       CAST(COUNT(*) FILTER (WHERE p.associate_id IS NOT NULL AND s.associate_id IS NOT NULL) AS BIGINT) AS both_feeds,
+       CAST(COUNT(*) FILTER (WHERE s.associate_id IS NULL) AS BIGINT) AS primary_only,
+       CAST(COUNT(*) FILTER (WHERE p.associate_id IS NULL) AS BIGINT) AS secondary_only
+FROM p FULL OUTER JOIN s
+  ON p.business_date = s.business_date AND p.store_id = s.store_id AND p.associate_id = s.associate_id
+GROUP BY 1, 2""",
+)
 
 STORE_COVERAGE_GAPS_SQL = """
 WITH days AS (
@@ -259,3 +293,57 @@ def approx_distinct_associates(spark: SparkSession, data_dir: str, rsd: float =
     return txn.groupBy("store_id", F.trunc("business_date", "month").alias("month_start")).agg(
         F.approx_count_distinct("associate_id", rsd).alias("n_associates")
     )
+
+
+
+def district_goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily store goals and actual sales rolled up by region and district
+    (district of each store's first roster row; stores without one form a
+    NULL district), with attainment from the summed goals."""
+    stores = store_goal_attainment(spark, data_dir)
+    master = inputs.store_attributes(spark, data_dir).select("store_id", "region", "district")
+
+    def attain(goal: str):
+        g = F.col(goal)
+        return F.when(g.isNull() | (g == 0), F.lit(None).cast("double")).otherwise(
+            F.col("net_sales").cast("double") / g.cast("double") - F.lit(1.0)
+        )
+
+    return (
+        stores.join(master, "store_id", "left")
+        .groupBy("region", "district", "business_date")
+        .agg(
+            F.count(F.lit(1)).alias("n_stores"),
+            F.sum("store_goal").cast("decimal(28,2)").alias("store_goal"),
+            F.sum("finance_goal").cast("decimal(28,2)").alias("finance_goal"),
+            F.sum("net_sales").cast("decimal(28,2)").alias("net_sales"),
+            F.sum("gross_sales").cast("decimal(28,2)").alias("gross_sales"),
+        )
+        .withColumns({"manager_attainment": attain("store_goal"), "finance_attainment": attain("finance_goal")})
+    )
+
+
+def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and date from the second feed's first day: associate-days in
+    both feeds, only in the transaction lines, or only in the second feed."""
+    daily = inputs.daily_sales(spark, data_dir)
+    sec = inputs.source(spark, data_dir, "secondary_sales")
+    start = sec.agg(F.min("business_date").alias("_d0"))
+    keys = ["business_date", "store_id", "associate_id"]
+    primary = (
+        daily.crossJoin(F.broadcast(start))
+        .filter(F.col("business_date") >= F.col("_d0"))
+        .select(*keys)
+        .distinct()
+        .withColumn("_p", F.lit(True))
+    )
+    second = sec.select(*keys).distinct().withColumn("_s", F.lit(True))
+    return (
+        primary.join(second, keys, "full")
+        .groupBy("store_id", "business_date")
+        .agg(
+            F.count(F.when(F.col("_p") & F.col("_s"), 1)).alias("both_feeds"),
+            F.count(F.when(F.col("_s").isNull(), 1)).alias("primary_only"),
+            F.count(F.when(F.col("_p").isNull(), 1)).alias("secondary_only"),
+        )
+    )
