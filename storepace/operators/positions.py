@@ -26,11 +26,18 @@ def with_global_position(
     name: str = "position",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order``."""
+    """Add ``name``: the 1-based position of each row in ``order``.
+
+    Rows equal in ``order`` get consecutive positions in an arbitrary order;
+    a row id is appended to the range key so that a value shared by a large
+    share of the rows is still split across range partitions.
+    """
     spark = SparkSession.getActiveSession() or df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    order = [*order, F.col("_tie")]
+    ranged = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_tie")
     ranged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     ranged = ranged.withColumns(
         {
