@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepace import config
 from storepace.functions.columns import standin_prediction
 from storepace.operators import features, hours, sales, stores
 from storepace.operators.rolling import rolling_history
