@@ -139,3 +139,34 @@ def shift_sales_share(latest: DataFrame, by_hour: DataFrame) -> DataFrame:
         e >= s, c_at(e) - c_at(s)
     ).otherwise(c_at(F.lit(24)) - c_at(s) + c_at(e))
     return latest.join(cum, "store_id", "left").select("store_id", "business_date", "associate_id", share.alias("shift_share"))
+
+
+def shift_hours(latest: DataFrame) -> DataFrame:
+    """One row per clock hour covered by each shift with known times: hours
+    [s, e) of the shift's start and end hours, wrapping past midnight when
+    e < s (at most 24 rows per shift)."""
+    s, e = F.hour("shift_start"), F.hour("shift_end")
+    empty = F.array().cast("array<int>")
+    # sequence(a, a - 1) would count down, so empty ranges are spelled out.
+    after_midnight = F.when(e > 0, F.sequence(F.lit(0), e - 1)).otherwise(empty)
+    hours = (
+        F.when(e == s, empty)
+        .when(e > s, F.sequence(s, e - 1))
+        .otherwise(F.concat(F.sequence(s, F.lit(23)), after_midnight))
+    )
+    timed = latest.filter(F.col("shift_start").isNotNull() & F.col("shift_end").isNotNull())
+    return timed.select("store_id", "business_date", "associate_id", F.explode(hours).alias("hour"))
+
+
+def shift_coverage_by_hour(latest: DataFrame, by_hour: DataFrame) -> DataFrame:
+    """Scheduled associates per store, date and clock hour next to the
+    store's mean share of daily sales in that hour."""
+    counts = shift_hours(latest).groupBy("store_id", "business_date", "hour").agg(
+        F.count(F.lit(1)).alias("scheduled_associates")
+    )
+    curve = by_hour.filter(F.col("hour").isNotNull()).select(
+        "store_id", "hour", F.col("pct_daily_sales").alias("mean_sales_share")
+    )
+    return counts.join(curve, ["store_id", "hour"], "left").select(
+        "store_id", "business_date", F.col("hour").cast("int").alias("hour"), "scheduled_associates", "mean_sales_share"
+    )

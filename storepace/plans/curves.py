@@ -140,3 +140,29 @@ def shift_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the store's daily sales falling inside each scheduled shift."""
     by_hour = curves.curve_rollup(store_curve_rows(spark, data_dir), "store")
     return curves.shift_sales_share(inputs.latest_schedule_rows(spark, data_dir), by_hour)
+
+
+SHIFT_COVERAGE_BY_HOUR_SQL = inputs.with_ctes(
+    CURVE_CTES
+    + (
+        BY_HOUR_CTE,
+        inputs.LATEST_SCHEDULES_CTE,
+        """covered AS (
+  SELECT l.store_id, l.business_date, h.hour
+  FROM latest_schedules l
+  JOIN (SELECT unnest(range(0, 24)) AS hour) h
+    ON l.shift_start IS NOT NULL AND l.shift_end IS NOT NULL
+   AND ((hour(l.shift_end) > hour(l.shift_start) AND h.hour >= hour(l.shift_start) AND h.hour < hour(l.shift_end))
+     OR (hour(l.shift_end) < hour(l.shift_start) AND (h.hour >= hour(l.shift_start) OR h.hour < hour(l.shift_end)))))""",
+    ),
+    """SELECT c.store_id, c.business_date, CAST(c.hour AS INTEGER) AS hour, CAST(COUNT(*) AS BIGINT) AS scheduled_associates,
+       b.pct_daily_sales AS mean_sales_share
+FROM covered c LEFT JOIN by_hour b ON b.store_id = c.store_id AND b.hour = c.hour
+GROUP BY c.store_id, c.business_date, c.hour, b.pct_daily_sales""",
+)
+
+
+def shift_coverage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled associates per store-day and hour against the store's mean hourly sales share."""
+    by_hour = curves.curve_rollup(store_curve_rows(spark, data_dir), "store")
+    return curves.shift_coverage_by_hour(inputs.latest_schedule_rows(spark, data_dir), by_hour)

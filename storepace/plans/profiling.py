@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepace.operators import features, hours, profiling
+from storepace.operators.ordering import top_k
 from storepace.plans import inputs
 
 PANEL_KEY = ["store_id", "business_date", "associate_id"]
@@ -155,8 +156,8 @@ def largest_goal_hours(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     """The k goal rows with the most goal hours (a top-k, not a full sort)."""
     order = [F.desc("goal_hours"), F.asc_nulls_last("store_id"), F.asc_nulls_last("business_date"),
              F.asc_nulls_last("associate_id")]
-    top = _goals(spark, data_dir).filter(F.col("goal_hours").isNotNull()).orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *GOAL_ALL_COLUMNS)
+    rows = _goals(spark, data_dir).filter(F.col("goal_hours").isNotNull()).select(*GOAL_ALL_COLUMNS)
+    return top_k(rows, order, k)
 
 
 def store_hours_issues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from storepace import config
 from storepace.operators import sales
 from storepace.operators.cleaning import first_per_key
+from storepace.operators.ordering import top_k
 from storepace.operators.profiling import sample_rows
 from storepace.plans import inputs
 
@@ -167,9 +167,8 @@ def complete_tenure_associates(
 
 def earliest_first_sales(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k associates with the earliest first sale (top-k, not a full sort)."""
-    top = sales.first_sale(_txn(spark, data_dir)).orderBy("first_sale_date", "associate_id").limit(k)
-    w = Window.orderBy("first_sale_date", "associate_id")
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "associate_id", "first_sale_date")
+    firsts = sales.first_sale(_txn(spark, data_dir)).select("associate_id", "first_sale_date")
+    return top_k(firsts, [F.col("first_sale_date"), F.col("associate_id")], k)
 
 
 def store_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -270,3 +270,16 @@ def test_tree_shap_matches_brute_force():
                     brute[i] += w * (cond(x, set(s) | {i}) - cond(x, set(s)))
         assert phi == pytest.approx(brute)
         assert _expected(tree) + phi.sum() == pytest.approx(cond(x, {0, 1, 2}))
+
+
+def test_shift_hours_wrap_past_midnight(spark):
+    latest = spark.createDataFrame([
+        ("1", D(2026, 1, 1), "a", T(2026, 1, 1, 22, 0), T(2026, 1, 2, 0, 0)),
+        ("1", D(2026, 1, 1), "b", T(2026, 1, 1, 22, 30), T(2026, 1, 2, 2, 0)),
+        ("1", D(2026, 1, 1), "c", T(2026, 1, 1, 8, 0), T(2026, 1, 1, 8, 45)),
+        ("1", D(2026, 1, 1), "d", None, T(2026, 1, 1, 8, 45)),
+    ], "store_id string, business_date date, associate_id string, shift_start timestamp_ntz, shift_end timestamp_ntz")
+    got = {}
+    for r in curves.shift_hours(latest).collect():
+        got.setdefault(r.associate_id, []).append(r.hour)
+    assert got == {"a": [22, 23], "b": [22, 23, 0, 1]}
