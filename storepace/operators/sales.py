@@ -27,7 +27,7 @@ def valid_associate_sales(txn: DataFrame, start: dt.datetime | None = None) -> D
     return txn.filter(
         F.col("associate_id").isNotNull()
         & (F.col("associate_id") < F.lit(config.HOUSE_ACCOUNT_FLOOR))
-        & (F.col("txn_ts") >= F.lit(start).cast("timestamp_ntz"))
+        & (F.col("txn_ts") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
     )
 
 
