@@ -85,6 +85,24 @@ def outside_fences(df: DataFrame, col: str, bounds: DataFrame) -> DataFrame:
     )
 
 
+def box_summary(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
+    """Box-plot numbers of a column: quartiles, fences, the whiskers (the
+    most extreme values inside the fences) and the count beyond them."""
+    bounds = F.broadcast(iqr_bounds(df.filter(F.col(col).isNotNull()), col, k))
+    x = F.col(col).cast("double")
+    inside = (x >= F.col("lower_fence")) & (x <= F.col("upper_fence"))
+    return (
+        df.filter(F.col(col).isNotNull())
+        .crossJoin(bounds)
+        .groupBy("q1", "q3", "iqr", "lower_fence", "upper_fence")
+        .agg(
+            F.min(F.when(inside, x)).alias("whisker_low"),
+            F.max(F.when(inside, x)).alias("whisker_high"),
+            F.count(F.when(~inside, 1)).alias("n_outside"),
+        )
+    )
+
+
 def right_closed_bins(
     spark: SparkSession, df: DataFrame, col: str, edges: Sequence[float], labels: Sequence[str]
 ) -> DataFrame:

@@ -283,3 +283,10 @@ def test_shift_hours_wrap_past_midnight(spark):
     for r in curves.shift_hours(latest).collect():
         got.setdefault(r.associate_id, []).append(r.hour)
     assert got == {"a": [22, 23], "b": [22, 23, 0, 1]}
+
+
+def test_box_summary_whiskers(spark):
+    df = spark.createDataFrame([(float(x),) for x in (1, 2, 3, 4, 5, 6, 7, 8, 100)] + [(None,)], "x double")
+    r = profiling.box_summary(df, "x").first()
+    assert (r.q1, r.q3) == (3.0, 7.0)
+    assert (r.whisker_low, r.whisker_high, r.n_outside) == (1.0, 8.0, 1)
