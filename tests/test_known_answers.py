@@ -290,3 +290,47 @@ def test_box_summary_whiskers(spark):
     r = profiling.box_summary(df, "x").first()
     assert (r.q1, r.q3) == (3.0, 7.0)
     assert (r.whisker_low, r.whisker_high, r.n_outside) == (1.0, 8.0, 1)
+
+
+def _panel_rows(spark, seed, n_days=40):
+    rng = np.random.default_rng(seed)
+    rows = []
+    for day in range(n_days):
+        for store in ("1", "2"):
+            for a in range(3):
+                rows.append((store, D(2025, 11, 1) + dt.timedelta(days=day), f"{store}{a}",
+                             Decimal(f"{rng.uniform(0, 900):.2f}"), Decimal(f"{rng.uniform(100, 400):.2f}"),
+                             Decimal(f"{rng.uniform(0, 120):.2f}"), Decimal(f"{rng.uniform(4, 9):.2f}")))
+    schema = ("store_id string, business_date date, associate_id string, gross_sales decimal(28,2), goal decimal(18,2), "
+              "spgh decimal(18,2), goal_hours_corrected decimal(18,2)")
+    return spark.createDataFrame(rows, schema)
+
+
+def _history_by_key(df):
+    cols = [c for c in df.columns if c.startswith(("attainment_", "spgh_", "exposure_", "weight_")) and c != "spgh"]
+    return {(r.store_id, r.business_date, r.associate_id): tuple(r[c] for c in cols) for r in df.collect()}
+
+
+def test_rolling_history_ignores_later_days(spark):
+    rows = _panel_rows(spark, 11)
+    cut = D(2025, 11, 1) + dt.timedelta(days=25)
+    base = _history_by_key(rolling.rolling_history(rows))
+    changed = rows.withColumn(
+        "gross_sales", F.when(F.col("business_date") >= F.lit(cut), F.col("gross_sales") * 3).otherwise(F.col("gross_sales"))
+    )
+    after = _history_by_key(rolling.rolling_history(changed))
+    for k, v in base.items():
+        if k[1] <= cut:
+            assert after[k] == v
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    rows = _panel_rows(spark, 5)
+    one = _history_by_key(rolling.rolling_history(rows.repartition(1)))
+    many = _history_by_key(rolling.rolling_history(rows.repartition(7, "associate_id")))
+    assert one == many
+    pred = rows.withColumn("prediction", F.lit(100.0) + F.length("associate_id").cast("double")).withColumn(
+        "hours_since_open", (F.dayofmonth("business_date") % 3).cast("int")).withColumn("store_goal", F.col("goal") * 10)
+    a = {(r.store_id, r.business_date, r.associate_id): r.allocated_goal for r in allocation.allocate_goals(pred.repartition(1)).collect()}
+    b = {(r.store_id, r.business_date, r.associate_id): r.allocated_goal for r in allocation.allocate_goals(pred.repartition(5)).collect()}
+    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], rel=1e-12) for k in a)
