@@ -300,8 +300,9 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_associate_panel(spark: SparkSession, data_dir: str, table: str = "ASSOCIATE_PANEL") -> DataFrame:
     """Build the associate-day panel and overwrite it as a catalog table."""
-    panel = inputs.panel_rows(spark, data_dir)
-    panel.write.mode("overwrite").format("parquet").saveAsTable(table)
+    from storepace.sources.files import save_table
+
+    save_table(inputs.panel_rows(spark, data_dir), table)
     return spark.table(table)
 
 
@@ -337,14 +338,14 @@ def export_panel_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Returns one row per written output with its location and row count.
     """
-    from storepace.sources.files import write_arrow, write_csv
+    from storepace.sources.files import save_table, write_arrow, write_csv
 
     panel = inputs.panel_rows(spark, data_dir).persist()
     base = out_dir or work_dir(spark, "exports", "panel")
     panel.write.mode("overwrite").partitionBy("year", "month").parquet(f"{base}/parquet")
     write_csv(panel, f"{base}/csv")
     write_arrow(panel, f"{base}/arrow")
-    panel.write.mode("overwrite").format("parquet").saveAsTable("ASSOCIATE_PANEL_EXPORT")
+    save_table(panel, "ASSOCIATE_PANEL_EXPORT")
     n = panel.count()
     panel.unpersist()
     rows = [(f"{base}/parquet", "parquet", n), (f"{base}/csv", "csv", n), (f"{base}/arrow", "arrow", n),

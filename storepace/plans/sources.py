@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from storepace.plans import inputs
+from storepace.sources.files import save_table
 from storepace.sources.tables import SOURCE_SCHEMAS, read_source
 
 LATEST_SCHEDULES_SQL = inputs.with_ctes((inputs.LATEST_SCHEDULES_CTE,), "SELECT * FROM latest_schedules")
@@ -59,10 +60,6 @@ def ingest_tables(
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    # Tables get an explicit location under the warehouse folder, so an
-    # overwrite replaces the files even when a catalog kept in memory has
-    # forgotten the table between sessions.
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     rows = []
     for name in names:
         df = read_source(spark, data_dir, name, check_schema=True)
@@ -70,8 +67,7 @@ def ingest_tables(
         if dry_run:
             count = df.count()
         else:
-            location = f"{warehouse}/{target.lower()}"
-            df.write.mode(mode).format("parquet").option("path", location).saveAsTable(target)
+            save_table(df, target, mode)
             count = df.count()
         rows.append((target, int(count)))
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
@@ -107,7 +103,6 @@ def ingest_csv_dir(
 
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     rows = []
     for entry in sorted(os.listdir(csv_dir)):
         if not entry.lower().endswith(".csv"):
@@ -121,7 +116,7 @@ def ingest_csv_dir(
             df = raw.toDF(*[catalog_name(c) for c in raw.columns])
         target = catalog_name(stem, prefix)
         if not dry_run:
-            df.write.mode(mode).format("parquet").option("path", f"{warehouse}/{target.lower()}").saveAsTable(target)
+            save_table(df, target, mode)
         rows.append((target, int(df.count())))
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(rows, schema)
