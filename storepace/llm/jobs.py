@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from storepace.llm.decontaminate import find_benchmark
 from storepace.llm.exact_dedup import DigestIndex, exact_duplicates, text_digest
+from storepace.llm.labels import is_held_out
 from storepace.llm.packing import pack_documents
+from storepace.llm.quality import fit_quality, score_quality
 from storepace.llm.scratch import Scratch
+from storepace.llm.toxicity import fit_toxicity, score_toxicity
 from storepace.llm.url_filter import Rule, judge_urls
 
 URL_RULES = (
@@ -81,3 +84,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     pieces = pack_documents(table(spark, data_dir, "documents"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def scored(docs: DataFrame, threshold: float) -> DataFrame:
+    return docs.select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good prose."""
+    docs, labels = table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "labels")
+    network = fit_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    return scored(score_quality(docs, network, ["doc_id"]), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs, labels = table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "labels")
+    model = fit_toxicity(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    return scored(score_toxicity(docs, model, ["doc_id"]), 0.5)

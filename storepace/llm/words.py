@@ -80,7 +80,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 class Words:
-    """The words of consecutive rows: hash, byte length and row of each."""
+    """The words of consecutive rows: hash, place, byte length and row of each."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray):
         data = LOWER[data]
@@ -99,6 +99,7 @@ class Words:
         total[0] = 0
         np.cumsum(_BYTE_VALUES[data] * up[:-1], out=total[1:])
         self.hash = mix((total[ends] - total[starts]) * down[starts])
+        self.start = starts
         self.length = ends - starts
         # first[i]: the first word of row i; one more entry closes the last row
         self.first = np.searchsorted(starts, offsets)
