@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from storepace.llm.decontaminate import find_benchmark
 from storepace.llm.exact_dedup import DigestIndex, exact_duplicates, text_digest
 from storepace.llm.labels import is_held_out
+from storepace.llm.near_duplicates import near_duplicate_groups
 from storepace.llm.packing import pack_documents
+from storepace.llm.pii import find_personal_data
 from storepace.llm.quality import fit_quality, score_quality
 from storepace.llm.scratch import Scratch
 from storepace.llm.toxicity import fit_toxicity, score_toxicity
@@ -107,3 +109,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "labels")
     model = fit_toxicity(docs, labels.select("doc_id", F.col("toxic").alias("label")))
     return scored(score_toxicity(docs, model, ["doc_id"]), 0.5)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds addresses, card and phone numbers or keys."""
+    found = find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"), columns=["doc_id"])
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    groups = near_duplicate_groups(table(spark, data_dir, "documents"), words=3, similarity=(90, 100))
+    return groups.select("doc_id", "n_shingles", "component_id")
