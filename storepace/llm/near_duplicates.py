@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepace.llm.components import connected_components
@@ -191,10 +191,23 @@ def near_duplicate_groups(
         "sets",
     )
 
-    # A first shingle that several sets share names their block.
-    firsts = sets.select("name", F.explode("firsts").alias("token"))
-    blocks = firsts.groupBy("token").agg(F.min("name").alias("block"), F.max("name").alias("other")).where("block <> other")
-    members = scratch.save(firsts.join(blocks, "token").select("name", "block").distinct(), "members")
+    # One document stands for all with the same set.
+    distinct = scratch.save(sets.where("name is not null").dropDuplicates(["name"]), "distinct")
+    sets = scratch.save(sets.drop("firsts"), "names")
+    scratch.drop("sets")
+
+    # Sets that share a first shingle form blocks, named by their smallest set.
+    # Between two sizes too far apart for a link a new block begins.
+    by_size = Window.partitionBy("token").orderBy("n_shingles", "name")
+    apart = lambda small, large: F.col(small) * whole < F.col(large) * part
+    firsts = distinct.select("name", "n_shingles", F.explode("firsts").alias("token"))
+    firsts = firsts.withColumns({"below": F.lag("n_shingles").over(by_size), "above": F.lead("n_shingles").over(by_size)})
+    begins = F.col("below").isNull() | apart("below", "n_shingles")
+    ends = F.col("above").isNull() | apart("n_shingles", "above")
+    block = F.last(F.when(begins, F.col("name")), ignorenulls=True).over(by_size)
+    members = scratch.save(
+        firsts.withColumn("block", block).where(~(begins & ends)).select("name", "block").distinct(), "members"
+    )
     large = members.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / block_sets).cast("int").alias("parts")).where("parts > 1")
     own = F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")
     meetings = F.transform(
@@ -207,10 +220,10 @@ def near_duplicate_groups(
         .select("name", F.xxhash64("block", "meeting").alias("block"))
     )
 
-    # One text of each set goes to its blocks; many small blocks share a task.
-    one = sets.where("name is not null").groupBy("name").agg(F.min(F.struct("doc_id", "text_key")).alias("t"))
-    wanted = members.join(one, "name").groupBy("t", "name").agg(F.collect_set("block").alias("blocks"))
-    found = texts.join(wanted, texts["doc_id"].eqNullSafe(F.col("t.doc_id")) & (texts["text_key"] == F.col("t.text_key")))
+    # The text of each set goes to its blocks; many small blocks share a task.
+    wanted = members.groupBy("name").agg(F.collect_set("block").alias("blocks")).join(distinct, "name")
+    wanted = wanted.select("name", "blocks", F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
+    found = texts.join(wanted, texts["doc_id"].eqNullSafe(F.col("of_id")) & (texts["text_key"] == F.col("of_key")))
     tasks = max(1, members.count() // 1000)
     dealt = found.select("name", "text", F.explode("blocks").alias("block")).withColumn("task", F.pmod("block", F.lit(tasks)))
 
