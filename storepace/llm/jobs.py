@@ -20,6 +20,7 @@ from storepace.llm.near_duplicates import near_duplicate_groups
 from storepace.llm.packing import pack_documents
 from storepace.llm.pii import find_personal_data
 from storepace.llm.quality import fit_quality, score_quality
+from storepace.llm.repeats import cut_repeats
 from storepace.llm.scratch import Scratch
 from storepace.llm.toxicity import fit_toxicity, score_toxicity
 from storepace.llm.url_filter import Rule, judge_urls
@@ -128,3 +129,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     groups = near_duplicate_groups(table(spark, data_dir, "documents"), words=3, similarity=(90, 100))
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of earlier documents."""
+    return cut_repeats(table(spark, data_dir, "documents"))

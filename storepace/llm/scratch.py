@@ -29,6 +29,14 @@ class Scratch:
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def save_by(self, df: DataFrame, name: str, key: str) -> DataFrame:
+        """Save bucketed by ``key``, so that joins on it leave this side in place."""
+        table, buckets = f"{name}_{uuid.uuid4().hex}", int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = df.repartition(buckets, key).write.bucketBy(buckets, key).format("parquet")
+        writer.options(path=f"{self.folder}/{name}", compression="zstd").saveAsTable(table)
+        self.written.add(name)
+        return self.spark.table(table)
+
     def drop(self, *names: str) -> None:
         jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
         for name in set(names) & self.written:
