@@ -79,6 +79,30 @@ def ordered_sets(part: Words, words: int, frequent: Frequent) -> Iterator[np.nda
             yield np.empty(0, np.uint64)
 
 
+SKETCH = 1024  # bits
+
+
+def sketch(tokens: np.ndarray) -> bytes:
+    """For each of some bits whether an odd number of shingles falls on it.
+
+    Every shingle that only one of two sets has changes one bit, so the sets
+    differ in at least as many shingles as their sketches do in bits.
+    """
+    return np.packbits(np.bincount((tokens % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) % 2 == 1).tobytes()
+
+
+def has_possible_link(sketches: np.ndarray, size: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
+    """Which sets of a block may be similar enough to another one of it."""
+    part, whole = similarity
+    found = np.zeros(len(size), bool)
+    for lo in range(0, len(size), 64):
+        rows = slice(lo, lo + 64)
+        differ = np.bitwise_count(sketches[rows, None] ^ sketches).sum(-1, dtype=np.int64)
+        near = differ * (whole + part) <= (whole - part) * (size[rows, None] + size)
+        found[rows] = near.sum(1) > 1  # more than the set itself
+    return found
+
+
 class PrefixTree:
     """Sets in lexicographic order; a node is a range of sets that start alike."""
 
@@ -172,28 +196,28 @@ def near_duplicate_groups(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, names, firsts = [], [], []
+            size, names, firsts, sketches = [], [], [], []
             for _, _, texts in row_slices(batch["text"], NOT_BLANK):
                 for s in ordered_sets(texts, words, frequent.value):
                     n = len(s)
                     size.append(n)
                     names.append(int(mix(mix(s).sum(keepdims=True) + np.uint64(n)).view(np.int64)[0]) if n else None)
+                    sketches.append(sketch(s))
                     firsts.append(s[: n - -(-part * n // whole) + 1].view(np.int64) if n else s.view(np.int64))
+            columns = (size, pa.int64()), (names, pa.int64()), (firsts, pa.list_(pa.int64())), (sketches, pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_key"], pa.array(size, pa.int64()), pa.array(names, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
-                names=["doc_id", "text_key", "n_shingles", "name", "firsts"],
+                [batch["doc_id"], batch["text_key"], *(pa.array(c, t) for c, t in columns)],
+                names=["doc_id", "text_key", "n_shingles", "name", "firsts", "sketch"],
             )
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = scratch.save(
-        texts.mapInArrow(describe, f"doc_id {id_type}, text_key bigint, n_shingles bigint, name bigint, firsts array<bigint>"),
-        "sets",
-    )
+    schema = f"doc_id {id_type}, text_key bigint, n_shingles bigint, name bigint, firsts array<bigint>, sketch binary"
+    sets = scratch.save(texts.mapInArrow(describe, schema), "sets")
 
     # One document stands for all with the same set.
     distinct = scratch.save(sets.where("name is not null").dropDuplicates(["name"]), "distinct")
-    sets = scratch.save(sets.drop("firsts"), "names")
+    sets = scratch.save(sets.drop("firsts", "sketch"), "names")
     scratch.drop("sets")
 
     # Sets that share a first shingle form blocks, named by their smallest set.
@@ -220,12 +244,27 @@ def near_duplicate_groups(
         .select("name", F.xxhash64("block", "meeting").alias("block"))
     )
 
-    # The text of each set goes to its blocks; many small blocks share a task.
+    # Many small blocks share a task. Sets whose sketches rule out every link go.
+    tasks = max(1, members.count() // 1000)
+
+    def compare(table: pa.Table) -> pa.Table:
+        blocks, size = table["block"].to_numpy(), table["n_shingles"].to_numpy()
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(size), -1)
+        order = np.argsort(blocks, kind="stable")
+        possible = np.zeros(len(size), bool)
+        for own in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
+            possible[own] = has_possible_link(sketches[own], size[own], similarity)
+        return table.select(["name", "block"]).filter(pa.array(possible))
+
+    task = F.pmod("block", F.lit(tasks)).alias("task")
+    described = members.join(distinct, "name").select("name", "block", "n_shingles", "sketch", task)
+    members = scratch.save(described.groupBy("task").applyInArrow(compare, "name bigint, block bigint"), "candidates")
+
+    # The text of each remaining set goes to its blocks.
     wanted = members.groupBy("name").agg(F.collect_set("block").alias("blocks")).join(distinct, "name")
     wanted = wanted.select("name", "blocks", F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
     found = texts.join(wanted, texts["doc_id"].eqNullSafe(F.col("of_id")) & (texts["text_key"] == F.col("of_key")))
-    tasks = max(1, members.count() // 1000)
-    dealt = found.select("name", "text", F.explode("blocks").alias("block")).withColumn("task", F.pmod("block", F.lit(tasks)))
+    dealt = found.select("name", "text", F.explode("blocks").alias("block")).withColumn("task", task)
 
     def link(table: pa.Table) -> pa.Table:
         names, blocks = table["name"].to_numpy(), table["block"].to_numpy()
