@@ -360,7 +360,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     ids = firsts.select(F.col("first_id").alias("doc_id")).distinct()
     texts = scratch.save_by(docs.join(ids, "doc_id"), "texts", "doc_id")
-    parts = max(8, int(rows.agg(F.sum("n_bytes")).first()[0] or 0) >> 24)
+    parts = max(32, int(rows.agg(F.sum("n_bytes")).first()[0] or 0) >> 24)
     ranges = repeats_at(texts, shared_places(texts, parts), parts).groupBy("doc_id").agg(F.collect_list("found").alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
