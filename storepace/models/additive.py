@@ -41,14 +41,14 @@ def additive_frame(panel: DataFrame, q: float = 0.99999) -> DataFrame:
     as factors (strings).
     """
     ghc = F.col("goal_hours_corrected")
-    gated = panel.filter(
+    trimmed = trim_upper_quantile(panel, "spgh", q)
+    gated = trimmed.filter(
         (ghc >= config.MIN_TRAIN_HOURS)
         & (ghc <= config.MAX_TRAIN_HOURS)
         & (F.col("store_goal") > 0)
         & F.col("hours_since_open").isNotNull()
     )
-    trimmed = trim_upper_quantile(gated, "spgh", q)
-    return trimmed.select(
+    return gated.select(
         "store_id",
         "business_date",
         "associate_id",

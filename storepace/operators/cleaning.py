@@ -43,7 +43,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
     v = F.col(version)
     newest_first = F.struct(
         v.isNull(),
-        F.expr(f"timestampdiff(MICROSECOND, `{version}`, TIMESTAMP_NTZ'1970-01-01 00:00:00')"),
+        # An interval between two zone-free times, so the session's zone has no say.
+        F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' - CAST(`{version}` AS TIMESTAMP_NTZ)"),
         *[F.col(c) for c in SOURCE_ORDER],
     )
     return _pick_one(df, keys, newest_first)

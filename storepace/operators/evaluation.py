@@ -39,12 +39,12 @@ def regression_metrics(df: DataFrame, actual: str = "actual", prediction: str =
 
 
 def r_squared(df: DataFrame, actual: str = "actual", prediction: str = "prediction") -> DataFrame:
-    """n, R², RMSE and MAE over rows with both values."""
+    """n, R² (NULL if all actuals are equal), RMSE and MAE over rows with both values."""
     kept = df.filter(F.col(actual).isNotNull() & F.col(prediction).isNotNull())
     d = F.col(actual) - F.col(prediction)
     return kept.agg(
         F.count(F.lit(1)).alias("n"),
-        (F.lit(1.0) - F.sum(d * d) / (F.count(F.lit(1)) * F.var_pop(actual))).alias("r2"),
+        (F.lit(1.0) - F.try_divide(F.sum(d * d), F.count(F.lit(1)) * F.var_pop(actual))).alias("r2"),
         F.sqrt(F.avg(d * d)).alias("rmse"),
         F.avg(F.abs(d)).alias("mae"),
     )

@@ -295,7 +295,7 @@ def training_frame(panel: DataFrame) -> DataFrame:
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows that pass the training gates, with date, target and inputs."""
-    return training_frame(inputs.panel_rows(spark, data_dir))
+    return training_frame(inputs.panel_rows(spark, data_dir)).select("business_date", "spgh", *MODEL_INPUTS)
 
 
 def build_associate_panel(spark: SparkSession, data_dir: str, table: str = "ASSOCIATE_PANEL") -> DataFrame:
@@ -310,9 +310,10 @@ def build_sales_panel(spark: SparkSession, data_dir: str, start: dt.date = confi
     """Panel driven by sales days of complete-tenure associates.
 
     Daily sales of associates whose first sale is on or after ``start``,
-    LEFT-joined to goals, the second feed and schedules dated strictly after
-    ``start`` with shift features and time-of-day buckets; nothing is
-    zero-filled, so a sales day without a goal keeps NULL goal columns.
+    LEFT-joined to goals, the second feed and schedules from the first goal
+    day on, with shift features, time-of-day buckets and corrected goal hours;
+    nothing is zero-filled, so a sales day without a goal or a schedule stays
+    and has NULL goal or shift columns.
     """
     from storepace.operators import hours, sales
 
@@ -321,16 +322,14 @@ def build_sales_panel(spark: SparkSession, data_dir: str, start: dt.date = confi
     daily = sales.associate_daily_sales(txn).join(first, "associate_id")
     goals = inputs.source(spark, data_dir, "associate_goals").select(*features.GOAL_COLUMNS)
     sec = inputs.source(spark, data_dir, "secondary_sales").withColumnRenamed("net_sales", "net_sales_secondary")
-    latest = inputs.latest_schedule_rows(spark, data_dir).filter(F.col("business_date") > F.lit(start))
-    shifts = hours.shift_features(latest, inputs.typical_hours(spark, data_dir))
-    keys = ["store_id", "business_date", "associate_id"]
-    out = (
-        daily.join(goals, keys, "left")
-        .join(sec, keys, "left")
-        .join(shifts, keys, "inner")
-        .join(inputs.store_attributes(spark, data_dir), "store_id", "left")
+    latest = inputs.latest_schedule_rows(spark, data_dir).filter(
+        F.col("business_date") >= F.lit(config.GOAL_START)
     )
-    return features.time_of_day(features.calendar_tenure_features(out))
+    shifts = features.time_of_day(hours.shift_features(latest, inputs.typical_hours(spark, data_dir)))
+    keys = ["store_id", "business_date", "associate_id"]
+    days = daily.join(goals, keys, "left").join(sec, keys, "left")
+    out = features.corrected_goal_hours(days, shifts).join(inputs.store_attributes(spark, data_dir), "store_id", "left")
+    return features.calendar_tenure_features(out)
 
 
 def export_panel_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -281,8 +281,11 @@ def approx_daily_sales_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     )
 
 
-def approx_distinct_associates(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct selling associates per store and month (HyperLogLog++)."""
+def approx_distinct_associates(spark: SparkSession, data_dir: str, log_buckets: int = 14) -> DataFrame:
+    """Approximate distinct selling associates per store and month.
+
+    The sketch holds small sets exactly and estimates large ones within 1%.
+    """
     txn = _txn(spark, data_dir).filter(
         F.col("associate_id").isNotNull()
         & (F.col("associate_id") < F.lit(config.HOUSE_ACCOUNT_FLOOR))
@@ -290,7 +293,7 @@ def approx_distinct_associates(spark: SparkSession, data_dir: str, rsd: float =
         & F.col("business_date").isNotNull()
     )
     return txn.groupBy("store_id", F.trunc("business_date", "month").alias("month_start")).agg(
-        F.approx_count_distinct("associate_id", rsd).alias("n_associates")
+        F.hll_sketch_estimate(F.hll_sketch_agg("associate_id", F.lit(log_buckets))).alias("n_associates")
     )
 
 
