@@ -79,27 +79,37 @@ def ordered_sets(part: Words, words: int, frequent: Frequent) -> Iterator[np.nda
             yield np.empty(0, np.uint64)
 
 
-SKETCH = 1024  # bits
+SKETCH = 1 << 10, 1 << 14  # least and most bits
 
 
 def sketch(tokens: np.ndarray) -> bytes:
     """For each of some bits whether an odd number of shingles falls on it.
 
     Every shingle that only one of two sets has changes one bit, so the sets
-    differ in at least as many shingles as their sketches do in bits.
+    differ in at least as many shingles as their sketches do in bits. Large
+    sets have more bits, always a power of two: a long sketch whose halves
+    are joined by exclusive or is the short sketch of the same set.
     """
-    return np.packbits(np.bincount((tokens % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) % 2 == 1).tobytes()
+    least, most = SKETCH
+    bits = min(most, max(least, 1 << len(tokens).bit_length()))
+    return np.packbits(np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) % 2 == 1).tobytes()
 
 
-def has_possible_link(sketches: np.ndarray, size: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
+def has_possible_link(sketches: list[np.ndarray], size: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
     """Which sets of a block may be similar enough to another one of it."""
     part, whole = similarity
-    found = np.zeros(len(size), bool)
-    for lo in range(0, len(size), 64):
-        rows = slice(lo, lo + 64)
-        differ = np.bitwise_count(sketches[rows, None] ^ sketches).sum(-1, dtype=np.int64)
-        near = differ * (whole + part) <= (whole - part) * (size[rows, None] + size)
-        found[rows] = near.sum(1) > 1  # more than the set itself
+    found, length = np.zeros(len(size), bool), np.array([len(s) for s in sketches])
+    for n in np.unique(length):  # sets with sketches of n numbers, against these and longer ones
+        rows = np.flatnonzero(length >= n)
+        short = np.stack([np.bitwise_xor.reduce(sketches[i].reshape(-1, n), axis=0) for i in rows])
+        own, step = np.flatnonzero(length[rows] == n), max(1, (1 << 22) // short.size)
+        for lo in range(0, len(own), step):
+            now = own[lo : lo + step]
+            differ = np.bitwise_count(short[now, None] ^ short).sum(-1, dtype=np.int64)
+            near = differ * (whole + part) <= (whole - part) * (size[rows[now], None] + size[rows])
+            near[np.arange(len(now)), now] = False  # the set itself
+            found[rows[now]] |= near.any(1)
+            found[rows] |= near.any(0)
     return found
 
 
@@ -249,11 +259,11 @@ def near_duplicate_groups(
 
     def compare(table: pa.Table) -> pa.Table:
         blocks, size = table["block"].to_numpy(), table["n_shingles"].to_numpy()
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(size), -1)
+        sketches = [np.frombuffer(s, np.uint64) for s in table["sketch"].to_pylist()]
         order = np.argsort(blocks, kind="stable")
         possible = np.zeros(len(size), bool)
         for own in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
-            possible[own] = has_possible_link(sketches[own], size[own], similarity)
+            possible[own] = has_possible_link([sketches[i] for i in own], size[own], similarity)
         return table.select(["name", "block"]).filter(pa.array(possible))
 
     task = F.pmod("block", F.lit(tasks)).alias("task")
