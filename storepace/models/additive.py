@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from storepace import config
 from storepace.functions.columns import weekday_sunday0
-from storepace.operators.profiling import trim_upper_quantile
+from storepace.operators.profiling import exact_quantiles, trim_upper_quantile
 
 SMOOTH_TERMS = ("log_tenure_ln", "hours_since_open")
 WEEKDAYS = ("1", "2", "3", "4", "5", "6")  # weekday levels besides Sunday (0), the reference
@@ -128,12 +128,13 @@ def _design(df: DataFrame, bases: dict[str, SplineBasis]) -> DataFrame:
 def _fit_bases(frame: DataFrame) -> dict[str, SplineBasis]:
     aggs = []
     for t in SMOOTH_TERMS:
-        aggs += [F.avg(t).alias(f"{t}_m"), F.stddev_samp(t).alias(f"{t}_s"), F.percentile(F.col(t), 0.5).alias(f"{t}_q")]
+        aggs += [F.avg(t).alias(f"{t}_m"), F.stddev_samp(t).alias(f"{t}_s")]
     row = frame.agg(*aggs).first()
+    median = {r["column_name"]: r["quantiles"][0] for r in exact_quantiles(frame, SMOOTH_TERMS, [0.5]).collect()}
     out = {}
     for t in SMOOTH_TERMS:
         sd = row[f"{t}_s"] or 1.0
-        out[t] = SplineBasis(float(row[f"{t}_m"]), float(sd) if sd > 0 else 1.0, (float(row[f"{t}_q"]) - row[f"{t}_m"]) / (sd or 1.0))
+        out[t] = SplineBasis(float(row[f"{t}_m"]), float(sd) if sd > 0 else 1.0, (median[t] - row[f"{t}_m"]) / (sd or 1.0))
     return out
 
 

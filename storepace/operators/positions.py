@@ -59,6 +59,26 @@ def with_global_position(
     )
 
 
+def with_running_total(df: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` up to and including each row in ``order``.
+
+    Rows are summed inside range partitions, which then start from the total
+    of those before them, so no task sees more than its own range. ``order``
+    must tell the rows apart.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("_part").agg(F.sum(amount).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")
+    )
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumn(name, F.sum(amount).over(inside)).join(F.broadcast(before), "_part")
+    return summed.withColumn(name, F.col(name) + F.col("_before")).drop("_part", "_before")
+
+
 def contiguous_folds(position: Column, n: Column, k: int) -> Column:
     """Fold 1..k of a 1-based position when n rows are cut into k contiguous
     folds, the first ``n mod k`` of which hold one extra row."""

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storepace.operators.positions import with_running_total
+
 
 def duplicate_summary(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
     """Repeated keys, surplus rows and the largest key group; NULL keys ignored."""
@@ -28,9 +30,37 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(counts, cond, "inner").select(df["*"], counts["n_for_key"])
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """``column_name`` and its linearly interpolated ``quantiles``, one row per column.
+
+    Rows are counted per distinct value first and the values ranked across
+    range partitions, so no task holds a whole column. NULLs are left out;
+    a column without values has NULL quantiles.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])
+    values = df.select(F.explode(entries).alias("v")).select("v.*").filter(F.col("value").isNotNull())
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = with_running_total(counts, ["column_name", "value"], "n", "upto")
+    spans = ranked.groupBy("column_name").agg(F.min(F.col("upto") - F.col("n")).alias("start"), F.max("upto").alias("stop"))
+    ranked = ranked.join(F.broadcast(spans), "column_name")
+
+    def value_at(rank: Column) -> Column:
+        upto = F.col("upto") - F.col("start")
+        return F.max(F.when((upto - F.col("n") <= rank) & (rank < upto), F.col("value")))
+
+    found = []
+    for share in shares:
+        at = F.lit(float(share)) * (F.col("stop") - F.col("start") - 1)
+        low, high = value_at(F.floor(at)), value_at(F.ceil(at))
+        found.append(F.when(low == high, low).otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high))
+    quantiles = ranked.groupBy("column_name", "start", "stop").agg(F.array(*found).alias("quantiles"))
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    return names.join(quantiles.select("column_name", "quantiles"), "column_name", "left")
+
+
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Count, mean, sample sd, min, exact interpolated quartiles and max per
-    column, all columns in one scan, then one output row per column."""
+    """Count, mean, sample sd, min, exact interpolated quartiles and max, one
+    output row per column."""
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
@@ -39,7 +69,6 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"sd{i}"),
             F.min(x).alias(f"min{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
     wide = df.agg(*aggs)
@@ -51,23 +80,24 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 F.col(f"mean{i}").alias("mean"),
                 F.col(f"sd{i}").alias("stddev"),
                 F.col(f"min{i}").alias("min"),
-                F.col(f"q{i}")[0].alias("q1"),
-                F.col(f"q{i}")[1].alias("median"),
-                F.col(f"q{i}")[2].alias("q3"),
                 F.col(f"max{i}").alias("max"),
             )
             for i, c in enumerate(cols)
         ]
     )
-    return wide.select(F.inline(rows))
+    quartiles = [F.col("quantiles")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))]
+    return (
+        wide.select(F.inline(rows))
+        .join(exact_quantiles(df, cols, [0.25, 0.5, 0.75]), "column_name")
+        .select("column_name", "count", "mean", "stddev", "min", *quartiles, "max")
+    )
 
 
 def iqr_bounds(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Interpolated quartiles, IQR and the k-IQR fences, one row."""
-    q = F.percentile(F.col(col).cast("double"), [0.25, 0.75])
     return (
-        df.agg(q.alias("_q"))
-        .select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+        exact_quantiles(df, [col], [0.25, 0.75])
+        .select(F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3"))
         .withColumn("iqr", F.col("q3") - F.col("q1"))
         .withColumn("lower_fence", F.col("q1") - F.lit(k) * F.col("iqr"))
         .withColumn("upper_fence", F.col("q3") + F.lit(k) * F.col("iqr"))
@@ -152,7 +182,7 @@ def equal_width_histogram(spark: SparkSession, df: DataFrame, col: str, bins: in
 
 def exact_quantile_threshold(df: DataFrame, col: str, q: float) -> DataFrame:
     """One row holding the exact, linearly interpolated q quantile of ``col``."""
-    return df.agg(F.percentile(F.col(col).cast("double"), F.lit(q)).alias("threshold"))
+    return exact_quantiles(df, [col], [q]).select(F.col("quantiles")[0].alias("threshold"))
 
 
 def trim_upper_quantile(df: DataFrame, col: str, q: float = 0.99999) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepace.functions.columns import standin_prediction
@@ -61,9 +61,13 @@ def first_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.first_sale(source(spark, data_dir, "txn_lines"))
 
 
-def goal_days(spark: SparkSession, data_dir: str, goal_start: dt.date | None = None) -> DataFrame:
+def goal_days(
+    spark: SparkSession, data_dir: str, goal_start: dt.date | None = None, where: Column | None = None
+) -> DataFrame:
+    """Goal days with sales; ``where`` picks goal rows before anything is joined."""
+    goals = source(spark, data_dir, "associate_goals")
     return features.goal_days_with_sales(
-        source(spark, data_dir, "associate_goals"),
+        goals if where is None else goals.filter(where),
         daily_sales(spark, data_dir),
         source(spark, data_dir, "secondary_sales"),
         first_sales(spark, data_dir),
@@ -75,7 +79,9 @@ def shift_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.shift_features(latest_schedule_rows(spark, data_dir), typical_hours(spark, data_dir))
 
 
-def corrected_rows(spark: SparkSession, data_dir: str, goal_start: dt.date | None = None) -> DataFrame:
+def corrected_rows(
+    spark: SparkSession, data_dir: str, goal_start: dt.date | None = None, where: Column | None = None
+) -> DataFrame:
     """Goal days with shift features, corrected hours and spgh: the panel base.
 
     The base feeds several branches of every downstream plan (row windows,
@@ -85,7 +91,7 @@ def corrected_rows(spark: SparkSession, data_dir: str, goal_start: dt.date | Non
     executor recovers from the checkpoint rather than from the raw lines.
     """
     ensure_checkpoint_dir(spark)
-    base = features.corrected_goal_hours(goal_days(spark, data_dir, goal_start), shift_rows(spark, data_dir))
+    base = features.corrected_goal_hours(goal_days(spark, data_dir, goal_start, where), shift_rows(spark, data_dir))
     return base.checkpoint(eager=True)
 
 
@@ -96,10 +102,14 @@ def with_standin(df: DataFrame) -> DataFrame:
     )
 
 
-def panel_rows(spark: SparkSession, data_dir: str, goal_start: dt.date | None = None) -> DataFrame:
+def panel_rows(
+    spark: SparkSession, data_dir: str, goal_start: dt.date | None = None, where: Column | None = None
+) -> DataFrame:
     """The full associate-day panel: base, calendar/tenure, rolling history
-    and store attributes (LEFT join, so stores without a roster stay)."""
-    base = features.calendar_tenure_features(corrected_rows(spark, data_dir, goal_start))
+    and store attributes (LEFT join, so stores without a roster stay).
+
+    History only covers goal rows that ``where`` picks."""
+    base = features.calendar_tenure_features(corrected_rows(spark, data_dir, goal_start, where))
     hist = rolling_history(base)
     return hist.join(store_attributes(spark, data_dir), "store_id", "left")
 

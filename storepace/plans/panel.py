@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepace import config
@@ -241,14 +241,13 @@ def rolling_spgh_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_history(inputs.corrected_rows(spark, data_dir)).select(*ROLLING_SPGH_COLUMNS)
 
 
-def slice_panel(
-    df: DataFrame,
+def in_slice(
     start: dt.date | None = None,
     end: dt.date | None = None,
     stores: Sequence[str] | None = None,
     associates: Sequence[str] | None = None,
-) -> DataFrame:
-    """Rows in an inclusive date range and optional id lists (absent = all)."""
+) -> Column:
+    """Whether a row is in an inclusive date range and optional id lists (absent = all)."""
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col("business_date") >= F.lit(start))
@@ -258,7 +257,7 @@ def slice_panel(
         cond = cond & F.col("store_id").isin(list(stores))
     if associates is not None:
         cond = cond & F.col("associate_id").isin(list(associates))
-    return df.filter(cond)
+    return cond
 
 
 def panel_slice(
@@ -269,8 +268,13 @@ def panel_slice(
     stores: Sequence[str] | None = None,
     associates: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Corrected panel rows for a date range and optional store and associate lists."""
-    return slice_panel(corrected_goal_hours(spark, data_dir), start, end, stores, associates)
+    """Corrected panel rows for a date range and optional store and associate lists.
+
+    The slice is taken from the goal rows as they are read, so only its own
+    days are joined and computed.
+    """
+    days = inputs.goal_days(spark, data_dir, where=in_slice(start, end, stores, associates))
+    return features.corrected_goal_hours(days, inputs.shift_rows(spark, data_dir)).select(*inputs.CORRECTED_COLUMNS)
 
 
 def trim_upper_quantile(spark: SparkSession, data_dir: str, q: float = 0.99999) -> DataFrame:

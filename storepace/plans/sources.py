@@ -93,7 +93,8 @@ def ingest_csv_dir(
     a catalog table named by its sanitised upper-case file stem.
 
     Tables that are declared sources get their declared schema; any other
-    extract keeps its header names (sanitised) with inferred types.
+    extract keeps its header names (sanitised) and is read as text, so that
+    ids keep their leading zeros.
     ``renames`` maps a source table to its header renames (see
     ``read_csv_source``).
     """
@@ -112,7 +113,7 @@ def ingest_csv_dir(
         if stem.lower() in SOURCE_SCHEMAS:
             df = read_csv_source(spark, path, stem.lower(), (renames or {}).get(stem.lower()))
         else:
-            raw = spark.read.option("header", True).option("inferSchema", True).csv(path)
+            raw = spark.read.option("header", True).csv(path)
             df = raw.toDF(*[catalog_name(c) for c in raw.columns])
         target = catalog_name(stem, prefix)
         if not dry_run:

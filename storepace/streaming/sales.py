@@ -11,13 +11,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storepace.operators import sales
-from storepace.streaming.versioned import VersionedTable
+from storepace.streaming.versioned import MergedTable, VersionedTable
 
 HOURLY_KEYS = ("business_date", "store_id", "sales_hour")
 DAILY_KEYS = ("business_date", "store_id", "associate_id")
+DAILY_SCHEMA = (
+    "business_date date, store_id string, associate_id string, net_sales decimal(28,2), gross_sales decimal(28,2)"
+)
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -59,22 +61,17 @@ def daily_sales_upsert_stream(
 ) -> DataFrame:
     """Associate daily sales maintained by merging each posted batch.
 
-    Every micro-batch is reduced to per-key net and gross deltas (one
-    partial aggregation, no streaming state) and committed as one version;
+    Every micro-batch is reduced to per-key net and gross sums (one partial
+    aggregation, no streaming state) and merged into the months it touches;
     the stream checkpoint records which source files each committed batch
     consumed, so a restart resumes after the last commit without reading a
-    line twice or skipping one. The table is the sum of the deltas.
+    line twice or skipping one. The table has one row per key after each batch.
     """
-    spark = lines.sparkSession
-    table = VersionedTable(table_path, DAILY_KEYS, ["net_sales", "gross_sales"])
+    table = MergedTable(table_path, DAILY_SCHEMA, DAILY_KEYS, "business_date")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(sales.associate_daily_sales(batch, start), batch_id)
+        table.merge_batch(sales.associate_daily_sales(batch, start), batch_id)
 
     builder = lines.writeStream.foreachBatch(merge)
     _run(builder, checkpoint, available_now)
-    return table.summed(spark).select(
-        *DAILY_KEYS,
-        F.col("net_sales").cast("decimal(28,2)").alias("net_sales"),
-        F.col("gross_sales").cast("decimal(28,2)").alias("gross_sales"),
-    )
+    return table.current(lines.sparkSession).select(*DAILY_KEYS, "net_sales", "gross_sales")

@@ -1,10 +1,8 @@
-"""A keyed table kept as per-batch versions.
+"""Keyed tables kept current by micro-batches.
 
-Each micro-batch writes its rows into its own ``_batch=<id>`` folder with
+Each batch writes its rows into its own ``_batch=<id>`` folder with
 overwrite, so replaying a batch after a failure replaces its own output and
-never duplicates it (exactly-once together with the stream checkpoint). The
-current table is read back by keeping, per key, the newest version
-(``latest``) or by adding the per-batch deltas (``summed``).
+never duplicates it (exactly-once together with the stream checkpoint).
 """
 
 from __future__ import annotations
@@ -16,29 +14,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "_batch"
+MONTH = "month"
+
+
+def _batch_folder(path: str, batch_id: int) -> str:
+    return os.path.join(path, f"{BATCH}={int(batch_id):012d}")
 
 
 class VersionedTable:
+    """Whole rows by key: the newest batch that wrote a key holds its values."""
+
     def __init__(self, path: str, keys: Sequence[str], values: Sequence[str]):
         self.path = path
         self.keys = list(keys)
         self.values = list(values)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.keys, *self.values).write.mode("overwrite").parquet(
-            os.path.join(self.path, f"{BATCH}={int(batch_id):012d}")
-        )
-
-    def _versions(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).withColumn(BATCH, F.col(BATCH).cast("long"))
+        df.select(*self.keys, *self.values).write.mode("overwrite").parquet(_batch_folder(self.path, batch_id))
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """Per key, the row of the newest batch that wrote it."""
-        v = self._versions(spark)
+        v = spark.read.parquet(self.path).withColumn(BATCH, F.col(BATCH).cast("long"))
         kept = v.groupBy(*self.keys).agg(F.max_by(F.struct(*self.values), F.col(BATCH)).alias("_v"))
         return kept.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in self.values])
 
-    def summed(self, spark: SparkSession) -> DataFrame:
-        """Per key, the sum of every batch's delta (NULL only if all are NULL)."""
-        v = self._versions(spark)
-        return v.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.values])
+
+class MergedTable:
+    """Sums by key, one row per key, merged batch by batch.
+
+    A batch rewrites the months of ``day`` that it touches: their rows before
+    the batch plus its own. Only the newest version of each month is read, so
+    reads do not grow with the number of batches. ``schema`` lists keys and
+    values; the table belongs to one stream checkpoint, whose first batch is 0.
+    """
+
+    def __init__(self, path: str, schema: str, keys: Sequence[str], day: str):
+        self.path = path
+        self.schema = schema
+        self.keys = list(keys)
+        self.day = day
+
+    def merge_batch(self, added: DataFrame, batch_id: int) -> None:
+        """Add a batch's sums (NULL only where every sum is NULL)."""
+        added = added.withColumn(MONTH, F.trunc(self.day, "month")).persist()
+        rows = added
+        if batch_id > 0:
+            touched = added.select(F.col(MONTH).alias("_touched")).distinct()
+            before = self.current(added.sparkSession, batch_id)
+            rows = before.join(F.broadcast(touched), F.col(MONTH).eqNullSafe(F.col("_touched")), "left_semi").unionByName(added)
+        types = {f.name: f.dataType for f in added.schema if f.name not in (*self.keys, MONTH)}
+        merged = rows.groupBy(MONTH, *self.keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in types.items()])
+        merged.write.mode("overwrite").partitionBy(MONTH).parquet(_batch_folder(self.path, batch_id))
+        added.unpersist()
+
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch."""
+        rows = spark.read.schema(f"{self.schema}, {MONTH} date, {BATCH} bigint").parquet(self.path)
+        if before is not None:
+            rows = rows.filter(F.col(BATCH) < before)
+        newest = rows.groupBy(F.col(MONTH).alias("_of")).agg(F.max(BATCH).alias("_newest"))
+        same = F.col(MONTH).eqNullSafe(F.col("_of")) & (F.col(BATCH) == F.col("_newest"))
+        return rows.join(F.broadcast(newest), same, "left_semi").drop(BATCH)

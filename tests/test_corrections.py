@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from storepace.models.spec import MODEL_INPUTS
 from storepace.operators.cleaning import latest_per_key
 from storepace.operators.evaluation import r_squared
+from storepace.operators.profiling import exact_quantiles
 from storepace.plans import inputs, panel, sales
+from storepace.plans.models import replace_day
+from storepace.sources.files import read_arrow, read_file, write_arrow
+from storepace.streaming.versioned import MergedTable
 from storepace.operators import sales as sales_operators
 from storepace import config
 
@@ -68,3 +72,58 @@ def test_approximate_counts_are_close_in_every_group(spark, data_root):
 def test_r_squared_of_equal_actuals_is_null(spark):
     rows = spark.createDataFrame([(2.0, 1.0), (2.0, 3.0)], "actual double, prediction double")
     assert r_squared(rows).first().asDict() == {"n": 2, "r2": None, "rmse": 1.0, "mae": 1.0}
+
+
+def test_quantiles_equal_those_of_one_task(spark):
+    rows = spark.range(1000).select(
+        (F.col("id") % 7).cast("double").alias("ties"),
+        F.when(F.col("id") % 3 > 0, F.sqrt("id")).alias("gaps"),
+        F.lit(None).cast("double").alias("none"),
+    )
+    shares = [0.0, 0.25, 0.333, 0.5, 0.99999, 1.0]
+    found = {r[0]: r[1] for r in exact_quantiles(rows, rows.columns, shares).collect()}
+    whole = rows.agg(*[F.percentile(c, shares).alias(c) for c in ("ties", "gaps")]).first()
+    assert found["none"] is None
+    assert found["ties"] == pytest.approx(whole["ties"]) and found["gaps"] == pytest.approx(whole["gaps"])
+
+
+def test_slice_reads_only_its_own_days(spark, tables):
+    day = dt.date(2026, 1, 10)
+    one = panel.panel_slice(spark, tables, day, day)
+    every = panel.corrected_goal_hours(spark, tables).where(F.col("business_date") == F.lit(day))
+    assert one.count() > 0 and one.exceptAll(every).count() == 0 and every.exceptAll(one).count() == 0
+
+
+def test_date_without_predictions_left_is_emptied(spark, tmp_path):
+    day, other = dt.date(2026, 1, 10), dt.date(2026, 1, 11)
+    rows = spark.createDataFrame([("1", "2", 3.0)], "store_id string, associate_id string, prediction double")
+    table = str(tmp_path / "predictions")
+    for d in (day, other):
+        assert replace_day(rows, table, d).count() == 1
+    assert replace_day(rows.where("false"), table, day).count() == 0
+    assert [r.business_date for r in spark.read.parquet(table).collect()] == [other]
+
+
+def test_merged_table_has_one_row_per_key_and_survives_replays(spark, tmp_path):
+    schema = "day date, k string, amount decimal(28,2)"
+    table = MergedTable(str(tmp_path / "sums"), schema, ["day", "k"], "day")
+    jan, feb = dt.date(2026, 1, 5), dt.date(2026, 2, 5)
+    batches = [[(jan, "a", 1), (feb, "a", 2), (None, "a", 3)], [], [(jan, "a", 10), (jan, "b", None), (None, "a", 4)]]
+    for i, rows in [*enumerate(batches), (2, batches[2])]:  # the last batch comes again
+        added = spark.createDataFrame(rows, "day date, k string, amount int")
+        table.merge_batch(added.select("day", "k", F.col("amount").cast("decimal(28,2)")), i)
+    found = {(r.day, r.k): r.amount for r in table.current(spark).collect()}
+    assert table.current(spark).count() == 4
+    assert found == {(jan, "a"): 11, (jan, "b"): None, (feb, "a"): 2, (None, "a"): 7}
+
+
+def test_arrow_export_twice_holds_each_row_once(spark, tmp_path):
+    rows, path = spark.range(100).repartition(4), str(tmp_path / "arrow")
+    write_arrow(rows, path)
+    write_arrow(rows.repartition(2), path)
+    assert sorted(r.id for r in read_arrow(spark, path, rows.schema).collect()) == list(range(100))
+
+
+def test_untyped_csv_keeps_leading_zeros(spark, tmp_path):
+    (tmp_path / "ids.csv").write_text("id\n0042\n")
+    assert read_file(spark, str(tmp_path / "ids.csv")).first()[0] == "0042"
