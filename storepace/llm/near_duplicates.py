@@ -64,7 +64,7 @@ def ordered_sets(part: Words, words: int, frequent: Frequent) -> Iterator[np.nda
     rare, and frequent ones last by count. The rest is its hash.
     """
     tokens, length = part.shingles(words), np.cumsum(np.append(0, part.length))
-    rank = 127 - np.minimum(127, length[words:] - length[: len(length) - words])[: len(tokens)]
+    rank = 127 - np.minimum(127, length[words:] - length[: len(tokens)])
     if len(frequent[0]):
         at = np.minimum(np.searchsorted(frequent[0], tokens), len(frequent[0]) - 1)
         known = frequent[0][at] == tokens
