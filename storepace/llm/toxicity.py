@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import pickle
 import string
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -24,10 +25,29 @@ from storepace.llm.words import ALPHANUMERIC, LOWER, Words, slices, text_bytes
 
 LONGEST = 62  # bytes of a word; longer ones are no terms
 FUZZY = 5  # shortest term, in bytes, that may be misspelled
-QUOTES = tuple(q.encode() for q in "\"“”„«»")
+# What a non-ASCII character counts as: a quotation mark, a blank for other
+# punctuation and spaces, or (0) itself.
+QUOTE, BLANK = ord('"'), ord(" ")
+MARKS = np.array([BLANK if c >= 128 and unicodedata.category(chr(c))[0] in "PZ" else 0 for c in range(1 << 16)], np.uint8)
+MARKS[[ord(q) for q in "“”„«»"]] = QUOTE
 FEATURES = ("meant", "quoted", "misspelled", "misspelled_quoted")
 
 
+def plain_marks(data: np.ndarray) -> np.ndarray:
+    """The UTF-8 text with each byte of typographic punctuation as ``"`` or a
+    blank, so that it parts words as ASCII punctuation does."""
+    data = data.copy()
+    lead = np.flatnonzero((data >= 0xC2) & (data < 0xF0))
+    for size, at in ((2, lead[data[lead] < 0xE0]), (3, lead[data[lead] >= 0xE0])):
+        code = data[at].astype(np.int64) & (0xFF >> (size + 1))
+        for i in range(1, size):
+            code = code << 6 | data[at + i] & 0x3F
+        mark = MARKS[code]
+        for i in range(size):
+            data[at[mark > 0] + i] = mark[mark > 0]
+    return data
+
+
 @dataclass
 class Node:
     children: dict[int, Node] = field(default_factory=dict)
@@ -48,12 +68,12 @@ def find_terms(words: np.ndarray, length: np.ndarray, root: Node, terms: list[by
     """(word, term, edits) of every word within one edit of a term.
 
     ``words`` holds 64 bytes a word, padded with zeros. An edit changes, adds
-    or removes one byte.
+    or removes one byte, or swaps two neighbours.
     """
-    one = np.uint64(1)
+    one, two = np.uint64(1), np.uint64(2)
     found = []
 
-    def walk(node: Node, own: np.ndarray, exact: np.ndarray, near: np.ndarray) -> None:
+    def walk(node: Node, own: np.ndarray, exact: np.ndarray, near: np.ndarray, swap: np.ndarray) -> None:
         if node.term >= 0:
             end = length[own].astype(np.uint64)
             same = (exact >> end) & one == one
@@ -65,12 +85,15 @@ def find_terms(words: np.ndarray, length: np.ndarray, root: Node, terms: list[by
             # Bit i: the term so far and the word's first i bytes agree.
             exact_next = (exact & has) << one
             near_next = ((near & has) << one) | exact | (exact << one) | (exact_next << one)
+            near_next |= (swap & has) << two
+            # Bit i: they agree so far, and this byte of the term comes one late in the word.
+            swap_next = exact & (has >> one)
             alive = (exact_next | near_next) != 0
             if alive.any():
-                walk(child, own[alive], exact_next[alive], near_next[alive])
+                walk(child, own[alive], exact_next[alive], near_next[alive], swap_next[alive])
 
     start = np.ones(len(words), np.uint64)
-    walk(root, np.arange(len(words)), start, start | (start << one))
+    walk(root, np.arange(len(words)), start, start | (start << one), np.zeros_like(start))
     return tuple(np.concatenate(x).astype(np.int64) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3
 
 
@@ -81,7 +104,7 @@ def learn_lexicon(sample: DataFrame, most: int = 2000, least: int = 6, odds: flo
     times is no more evidence than one. ``most`` bounds the lexicon.
     """
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = sample.select("label", F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+").alias("w"))
+    words = sample.select("label", F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F\p{P}\p{Z}]+").alias("w"))
     pairs = words.select(
         "label", F.explode(F.arrays_zip(F.col("w"), F.concat(F.array(F.lit("")), F.col("w")).alias("before"))).alias("p")
     ).select("label", F.col("p.w").alias("word"), F.col("p.before").alias("before"))
@@ -110,6 +133,7 @@ class Model:
 
     def features(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Summed term weights of each row: meant, quoted, and both misspelled."""
+        data = plain_marks(data)
         words = Words(data, offsets, ALPHANUMERIC)
         out = np.zeros((len(offsets) - 1, len(FEATURES)))
         hashes, first = np.unique(words.hash, return_index=True)
@@ -132,7 +156,7 @@ class Model:
             end = words.start[i] + words.length[i]
             before = data[max(offsets[row], words.start[lo] - 1) : words.start[i]].tobytes()
             after = data[end : min(offsets[row + 1], words.start[hi] + words.length[hi] + 1)].tobytes()
-            quoted = any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
+            quoted = QUOTE in before and QUOTE in after
             out[row, 2 * edits[place[i]] + quoted] += self.weights[term[place[i]]]
         return np.log1p(out)
 
