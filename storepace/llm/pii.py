@@ -60,7 +60,9 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 WORD = re.compile(r"\S+")
-TELLING = re.compile(r"[0-9@]")
+# What personal data has: a digit, an @, a value that is set or many letters in a row.
+TELLING = re.compile(r"[0-9@]|[A-Za-z]=[\"'A-Za-z]|[A-Za-z]{16}")
+SEPARATOR = re.compile(r"[^\w\s]+")
 
 
 def shape(word: str) -> str:
@@ -72,6 +74,10 @@ def shape(word: str) -> str:
 def word_features(words: Sequence[str], i: int) -> list[str]:
     word = words[i]
     digits = sum(c in "0123456789" for c in word)
+    letters = max(re.findall("[A-Za-z]{16,}", word), key=len, default="")
+    own = [f"capitals {round(4 * sum(c.isupper() for c in letters) / len(letters))}"] if letters else []
+    if "=" in word:
+        own.append(f"sets {word.lower().strip(chr(34)).partition('=')[0]}")
     before, after = (words[j] if 0 <= j < len(words) else "" for j in (i - 1, i + 1))
     return [
         "bias",
@@ -84,6 +90,7 @@ def word_features(words: Sequence[str], i: int) -> list[str]:
         f"before {shape(before)}",
         f"after {shape(after)}",
         f"word before {before.lower().strip('.,:')}",
+        *own,
     ]
 
 
@@ -189,8 +196,9 @@ def default_field() -> RandomField:
 
 
 def word_runs(text: str) -> list[list[re.Match[str]]]:
-    """Runs of words with a digit or @, each with one plain word on both sides.
+    """Runs of telling words, each with one plain word on both sides.
 
+    A run goes on over words of punctuation only, as in ``0171 / 5550123``.
     Plain words are never personal data here, so the best path through a
     text is made up of the best paths through these runs.
     """
@@ -200,8 +208,10 @@ def word_runs(text: str) -> list[list[re.Match[str]]]:
             run = run or ([before] if before else [])
             run.append(m)
         elif run:
-            runs.append([*run, m])
-            run = []
+            run.append(m)
+            if not SEPARATOR.fullmatch(m[0]):
+                runs.append(run)
+                run = []
         before = m
     return [*runs, run] if run else runs
 
