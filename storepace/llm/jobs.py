@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from storepace.llm.decontaminate import find_benchmark
 from storepace.llm.exact_dedup import DigestIndex, exact_duplicates, text_digest
+from storepace.llm.fill_in_middle import fill_in_middle, original_text
 from storepace.llm.labels import is_held_out
 from storepace.llm.near_duplicates import near_duplicate_groups
 from storepace.llm.packing import pack_documents
@@ -22,6 +23,7 @@ from storepace.llm.pii import find_personal_data
 from storepace.llm.quality import fit_quality, score_quality
 from storepace.llm.repeats import cut_repeats
 from storepace.llm.scratch import Scratch
+from storepace.llm.sharding import row_bytes, write_shards
 from storepace.llm.toxicity import fit_toxicity, score_toxicity
 from storepace.llm.url_filter import Rule, judge_urls
 
@@ -134,3 +136,32 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of earlier documents."""
     return cut_repeats(table(spark, data_dir, "documents"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies after a global shuffle into 40 shards."""
+    stored = write_shards(table(spark, data_dir, "documents"), f"{Scratch(spark, 'shards').folder}/shards", shards=40)
+    return stored.select(
+        "doc_id",
+        row_bytes(F.col("text")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-middle form of each document, and what its output reads back as."""
+    made = fill_in_middle(table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        digest(F.col("output")).alias("output_sha256"),
+        digest(original_text(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
