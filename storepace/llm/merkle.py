@@ -124,7 +124,9 @@ class Manifest:
         upper, root = build_trees(tops, scratch, "top")
         found = root.first()
         self.root: bytes | None = bytes(found["digest"]) if found else None
-        self.parents = scratch.save(self._ways_up(parents, subroots, upper, n_trees), "parents")
+        # Bucketed as the climb looks them up, so that its steps don't shuffle them again.
+        ways = self._ways_up(parents, subroots, upper, n_trees)
+        self.parents = scratch.save_by(ways, "parents", "tree", "stretch", "step", "parent")
         scratch.drop(*(name for name in scratch.written if name.startswith(("source-", "top-"))))
         self.leaves = numbered.join(subroots.drop("leaves"), "tree").withColumn(
             "first_node", F.when(F.col("leaves") == 1, F.col("tree")).otherwise(F.col("leaf_no"))
@@ -189,7 +191,9 @@ def manifest_report(docs: DataFrame) -> DataFrame:
     )
     text = lambda digest: F.lower(F.hex(digest))
     root = F.lit(manifest.root.hex() if manifest.root else None).cast("string")
-    return manifest.prove("claimed").select(
+    proved = manifest.prove("claimed")
+    manifest.scratch.drop("parents")
+    return proved.select(
         "doc_id",
         text("leaf").alias("leaf"),
         text("subroot").alias("subroot"),

@@ -22,6 +22,7 @@ class Scratch:
         self.spark = spark
         self.folder = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
         self.written: set[str] = set()
+        self.tables: dict[str, str] = {}  # catalog tables by name
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
@@ -29,12 +30,13 @@ class Scratch:
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def save_by(self, df: DataFrame, name: str, key: str) -> DataFrame:
-        """Save bucketed by ``key``, so that joins on it leave this side in place."""
+    def save_by(self, df: DataFrame, name: str, *keys: str) -> DataFrame:
+        """Save bucketed by ``keys``, so that joins on them leave this side in place."""
         table, buckets = f"{name}_{uuid.uuid4().hex}", int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        writer = df.repartition(buckets, key).write.bucketBy(buckets, key).format("parquet")
+        writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).format("parquet")
         writer.options(path=f"{self.folder}/{name}", compression="zstd").saveAsTable(table)
         self.written.add(name)
+        self.tables[name] = table
         return self.spark.table(table)
 
     def drop(self, *names: str) -> None:
@@ -42,4 +44,6 @@ class Scratch:
         for name in set(names) & self.written:
             path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
             path.getFileSystem(conf).delete(path, True)
+            if name in self.tables:
+                self.spark.sql(f"DROP TABLE {self.tables.pop(name)}")
             self.written.discard(name)
