@@ -21,16 +21,21 @@ def _gross(amount: str = "net_amount") -> Column:
     return F.when(F.col("credit_code") == SALE_CODE, F.col(amount)).otherwise(F.lit(0))
 
 
-def valid_associate_sales(txn: DataFrame, start: dt.datetime | None = None) -> DataFrame:
-    """Lines of real associates (not house accounts) rung on or after ``start``."""
+def is_associate_sale(start: dt.datetime | None = None) -> Column:
+    """Whether a line is of a real associate (not a house account) and rung on or after ``start``."""
     start = start or dt.datetime.combine(config.ANALYSIS_START, dt.time())
-    return txn.filter(
+    return (
         F.col("associate_id").isNotNull()
         & (F.col("associate_id") < F.lit(config.HOUSE_ACCOUNT_FLOOR))
         & (F.col("txn_ts") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
     )
 
 
+def valid_associate_sales(txn: DataFrame, start: dt.datetime | None = None) -> DataFrame:
+    """Lines of real associates rung on or after ``start``."""
+    return txn.filter(is_associate_sale(start))
+
+
 def physical_store_sales(txn: DataFrame) -> DataFrame:
     """Lines of physical stores: not NULL, above '0' as text, not 'ECOM'."""
     s = F.col("store_id")
@@ -56,6 +61,24 @@ def associate_daily_sales(txn: DataFrame, start: dt.datetime | None = None) -> D
     )
 
 
+def associate_day_sums(txn: DataFrame) -> DataFrame:
+    """Sums of every associate's lines by (business_date, store, associate), to be added up over batches.
+
+    ``n_sales`` counts the lines that :func:`associate_daily_sales` takes,
+    which alone enter the sums; keys without any still date first sales.
+    """
+    counts = is_associate_sale()
+    return (
+        txn.filter(F.col("associate_id").isNotNull())
+        .groupBy("business_date", "store_id", "associate_id")
+        .agg(
+            F.sum(F.when(counts, F.col("net_amount"))).cast("decimal(28,2)").alias("net_sales"),
+            F.sum(F.when(counts, _gross())).cast("decimal(28,2)").alias("gross_sales"),
+            F.count(F.when(counts, 1)).alias("n_sales"),
+        )
+    )
+
+
 def first_sale(txn: DataFrame, long_tenure_cutoff: dt.date | None = None) -> DataFrame:
     """Earliest business date per associate over all lines, with a tenure flag."""
     cutoff = long_tenure_cutoff or config.LONG_TENURE_CUTOFF

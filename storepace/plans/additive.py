@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepace.models import additive
-from storepace.plans import inputs
+from storepace.plans.stored_panel import stored_panel_rows
+from storepace.session import materialize
 
-_FITS: dict[tuple[int, str], tuple[additive.AdditiveModel, DataFrame]] = {}
+_FITS: dict[tuple[str, str], tuple[additive.AdditiveModel, DataFrame]] = {}
 
 
 def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return additive.additive_frame(inputs.panel_rows(spark, data_dir))
+    return additive.additive_frame(stored_panel_rows(spark, data_dir))
 
 
 def _fit(spark: SparkSession, data_dir: str):
-    key = (id(spark), data_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
     if key not in _FITS:
-        from storepace.session import materialize
-
         frame = materialize(_frame(spark, data_dir), spark, "additive-frame")
         _FITS[key] = (additive.fit_additive(frame), frame)
     return _FITS[key]

@@ -114,8 +114,6 @@ def panel_rows(
     return hist.join(store_attributes(spark, data_dir), "store_id", "left")
 
 
-
-
 # Reference SQL (DuckDB dialect) of the shared derivations above, as named
 # WITH-clause entries over the source tables. Job modules compose them into
 # the reference SQL of each job; tests run both and compare.

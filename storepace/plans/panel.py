@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storepace import config
 from storepace.operators import features, profiling
 from storepace.plans import inputs
+from storepace.plans.stored_panel import stored_panel_rows
 from storepace.session import work_dir
 
 BASE = inputs.PANEL_BASE_CTES
@@ -306,7 +307,7 @@ def build_associate_panel(spark: SparkSession, data_dir: str, table: str = "ASSO
     """Build the associate-day panel and overwrite it as a catalog table."""
     from storepace.sources.files import save_table
 
-    save_table(inputs.panel_rows(spark, data_dir), table)
+    save_table(stored_panel_rows(spark, data_dir), table)
     return spark.table(table)
 
 
@@ -343,7 +344,7 @@ def export_panel_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     from storepace.sources.files import save_table, write_arrow, write_csv
 
-    panel = inputs.panel_rows(spark, data_dir).persist()
+    panel = stored_panel_rows(spark, data_dir).persist()
     base = out_dir or work_dir(spark, "exports", "panel")
     panel.write.mode("overwrite").partitionBy("year", "month").parquet(f"{base}/parquet")
     write_csv(panel, f"{base}/csv")
