@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -25,6 +26,8 @@ PIECES_SCHEMA = (
 # How a byte-level vocabulary writes its words, before byte pairs are merged.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_BLANKS = re.compile(r"\s{20000}")
+
 
 def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in a vocabulary file."""
@@ -36,16 +39,27 @@ def byte_characters() -> dict[str, int]:
 def byte_pair_encoder(vocabulary: str) -> Callable[[str], list[int]]:
     """Encoder of a byte-level BPE vocabulary given as the text of its JSON file.
 
-    Its ids number the merges in their order, so they serve as ranks.
-    Strings of special tokens inside a text are ordinary text.
+    The ids are those of the ``tokenizers`` library, which takes several times
+    as long. Its ids number the merges in their order, so they serve as ranks.
+    Special tokens inside a text keep their own ids. Texts with very long
+    runs of blanks, which the faster library can't take, go to ``tokenizers``.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     spec = json.loads(vocabulary)
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     to_byte = byte_characters()
     ranks = {bytes(to_byte[c] for c in w): i for w, i in spec["model"]["vocab"].items() if w not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    fast = tiktoken.Encoding("byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    plain = Tokenizer.from_str(vocabulary)
+
+    def encode(text: str) -> list[int]:
+        if LONG_BLANKS.search(text):
+            return plain.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 class TournamentTree:
@@ -102,6 +116,7 @@ def pack_documents(
     sequence_tokens: int = 2048,
     end_id: int = 1,
     group_docs: int = 2000,
+    group_bytes: int = 64 << 20,
     seed: int = 7,
 ) -> DataFrame:
     """Pieces of all documents and their places in the packed sequences.
@@ -111,8 +126,9 @@ def pack_documents(
     document is its tokens and ``end_id``; a null or empty text is that id
     alone. Each row is a document of its own, also when ids repeat. ``ids``
     holds the piece's tokens as little-endian 32-bit numbers. A group takes
-    about ``group_docs`` rows dealt by row number, never by content, so no
-    group outgrows the others; only text is shuffled, tokens never are.
+    about ``group_docs`` rows or ``group_bytes`` of text, whichever is less,
+    dealt by row number, never by content, so no group outgrows the others;
+    only text is shuffled, tokens never are.
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -135,7 +151,8 @@ def pack_documents(
         ]
         return pa.table(columns, names=[c.split()[0] for c in PIECES_SCHEMA.split(", ")])
 
-    groups = max(1, math.ceil(docs.count() / group_docs))
+    n_rows, n_bytes = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(1, math.ceil(n_rows / group_docs), math.ceil(n_bytes / group_bytes))
     dealt = docs.select(
         F.col("doc_id").cast("bigint"),
         "text",

@@ -1,13 +1,15 @@
-"""Fill-in-middle, sharding and manifests against plain Python versions."""
+"""Token ids, fill-in-middle, sharding and manifests against plain versions."""
 
 import hashlib
+import os
 import re
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from storepace.llm import fill_in_middle, merkle, sharding
+from storepace.llm import fill_in_middle, jobs, merkle, packing, sharding
 
 DOCS = "doc_id bigint, text string, n string, shard string, _key string"
 
@@ -146,3 +148,21 @@ def test_manifest_of_one_source_one_row_and_none(spark):
         rows = merkle.manifest_report(docs.where(F.col("doc_id") < n)).collect()
         assert len(rows) == n and all(r.verified and r.subroot == r.root for r in rows)
         assert n != 1 or (rows[0].leaf == rows[0].root and rows[0].proof_sha256 == sha(""))
+
+
+def test_token_ids_are_those_of_the_tokenizers_library(spark, texts, tmp_path):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    odd = ["a<|endoftext|>b", "<|endoftext|><|endoftext|>", "<|endoftext", "x" + " " * 2_000_000 + "y", " \t\n" * 9, "\u00a0 \u3000a  b"]
+    rows = [(i, t) for i, t in enumerate([*odd, *(t for _, t in texts)])]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4).write.parquet(str(tmp_path / "documents.parquet"))
+    ids = {i: [*plain.encode(t or "", add_special_tokens=False).ids, 1] for i, t in rows}
+    found = jobs.packed_pieces(spark, str(tmp_path)).collect()
+    for p in found:
+        own = ids[p.doc_id]
+        piece = b"".join(i.to_bytes(4, "little") for i in own[p.start : p.start + p.length])
+        assert (p.doc_tokens, p.ids_crc32) == (len(own), zlib.crc32(piece))
+    assert sum(p.length for p in found) == sum(map(len, ids.values()))
+    groups = packing.pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), group_bytes=1 << 20)
+    assert groups.selectExpr("sequence_id >> 32").distinct().count() > 1
