@@ -10,7 +10,7 @@ associate intercepts, far too many for one design matrix, are fitted by
 backfitting: each pass refits the fixed part with the intercepts as an
 offset, then updates every group's intercept in closed form from grouped
 sums (the Tweedie score equation for a shared multiplier, shrunk towards 0
-by ``kappa`` pseudo-rows).
+by a weight of ``kappa``), until the deviance settles.
 """
 
 from __future__ import annotations
@@ -150,16 +150,21 @@ def fit_additive(
     power: float = 1.5,
     reg: float = 1e-3,
     kappa: float = 5.0,
-    passes: int = 3,
+    tolerance: float = 1e-4,
+    max_passes: int = 20,
 ) -> AdditiveModel:
-    """Fit the additive model by backfitting (see the module docstring)."""
+    """Fit the additive model by backfitting (see the module docstring).
+
+    Passes end when the deviance changes by less than ``tolerance``
+    (relative); ``extra`` tells how many there were and whether it did.
+    """
     spark = frame.sparkSession
     bases = _fit_bases(frame)
     data = _design(frame, bases).withColumn("label", F.greatest(F.col("spgh_raw"), F.lit(0.0))).persist()
     store_re = spark.createDataFrame([], "store_factor string, store_re double")
     assoc_re = spark.createDataFrame([], "associate_factor string, associate_re double")
-    glm = None
-    for _ in range(passes):
+    deviance, settled, done = math.inf, False, 0
+    while not settled and done < max_passes:
         cur = (
             data.join(store_re, "store_factor", "left")
             .join(assoc_re, "associate_factor", "left")
@@ -178,7 +183,10 @@ def fit_additive(
             with_store, "associate_factor", F.exp(F.col("_eta") + F.col("store_re")), power, kappa, "associate_re"
         ).persist()
         fixed.unpersist()
+        before, deviance, done = deviance, glm.summary.deviance, done + 1
+        settled = abs(before - deviance) <= tolerance * abs(deviance)
     model = AdditiveModel(glm, bases, store_re, assoc_re, power, _feature_columns(bases))
+    model.extra |= {"passes": done, "settled": settled, "kappa": kappa}
     _attach_covariance(model, frame)
     data.unpersist()
     return model
@@ -207,6 +215,25 @@ def _attach_covariance(model: AdditiveModel, frame: DataFrame) -> None:
     model.extra["n"] = int(row["n"])
 
 
+def group_parameters(weights: DataFrame, kappa: float) -> float:
+    """Effective number of store and associate intercepts that are shrunk by ``kappa``.
+
+    ``weights`` has the working weight ``m`` of each ``store_factor`` and
+    ``associate_factor`` that occur together. Associates are eliminated
+    first, which leaves a diagonal system of stores, as far as no associate
+    works at two of them. An intercept counts in full if the data alone fix
+    it; stores whose associates explain them count for little.
+    """
+    associates = weights.groupBy("associate_factor").agg((F.sum("m") + F.lit(kappa)).alias("d"))
+    cells = weights.join(associates, "associate_factor").withColumn("through", F.col("m") * F.col("m") / F.col("d"))
+    stores = cells.groupBy("store_factor").agg((F.sum("m") - F.sum("through") + F.lit(kappa)).alias("left"))
+    # Variances are those of the inverse system; each takes kappa times its own from one.
+    own = associates.agg(F.sum(1 - F.lit(kappa) / F.col("d"))).first()[0] or 0.0
+    store = stores.agg(F.sum(1 - F.lit(kappa) / F.col("left"))).first()[0] or 0.0
+    shared = cells.join(stores, "store_factor").agg(F.sum(F.lit(kappa) * F.col("through") / (F.col("d") * F.col("left"))))
+    return float(own + store - (shared.first()[0] or 0.0))
+
+
 def coefficient_table(model: AdditiveModel) -> list[tuple[str, float, float]]:
     coefs = [model.glm.intercept, *model.glm.coefficients.toArray()]
     names = ["(Intercept)", *model.feature_names]
@@ -240,11 +267,9 @@ def fit_statistics(model: AdditiveModel, frame: DataFrame) -> DataFrame:
         F.sum((y - mu) ** 2).alias("rss"),
         F.sum((y - F.lit(ybar)) ** 2).alias("tss"),
         F.count(F.lit(1)).alias("n"),
-        F.countDistinct("store_factor").alias("n_store"),
-        F.countDistinct("associate_factor").alias("n_assoc"),
     ).first()
-    k = len(model.feature_names) + 1
-    edf = k + row["n_store"] + row["n_assoc"]
+    weights = scored.groupBy("store_factor", "associate_factor").agg(F.sum(F.pow(mu, F.lit(2.0 - p))).alias("m"))
+    edf = len(model.feature_names) + 1 + group_parameters(weights, model.extra["kappa"])
     n = row["n"]
     adj_r2 = 1.0 - (row["rss"] / max(n - edf, 1)) / (row["tss"] / max(n - 1, 1)) if row["tss"] else float("nan")
     stats = [
@@ -253,6 +278,7 @@ def fit_statistics(model: AdditiveModel, frame: DataFrame) -> DataFrame:
         ("stat", "deviance_explained", 1.0 - float(row["deviance"]) / float(row["null_deviance"]), None),
         ("stat", "adjusted_r2", float(adj_r2), None),
         ("stat", "aic", float(-2.0 * row["loglik"] + 2.0 * edf), None),
+        ("stat", "effective_parameters", float(edf), None),
         ("stat", "dispersion", float(phi), None),
         ("stat", "n", float(n), None),
     ]
@@ -261,33 +287,39 @@ def fit_statistics(model: AdditiveModel, frame: DataFrame) -> DataFrame:
 
 
 def partial_effects(spark: SparkSession, model: AdditiveModel, frame: DataFrame, points: int = 100) -> DataFrame:
-    """Each smooth term on an even grid over its observed range: effect on
-    the log scale with 95% bands, and the fitted response per weekday with
-    the other terms at their reference (means, Sunday, no group intercept)."""
+    """Each smooth term on an even grid over its observed range.
+
+    ``effect`` is the term on the log scale with its 95% band. ``fitted`` is
+    the response per weekday with the other smooth at the middle of its
+    range, the rest at their means and no group intercept; its band carries
+    the error of all these terms.
+    """
     rng = frame.agg(*[F.min(t).alias(f"{t}_lo") for t in SMOOTH_TERMS], *[F.max(t).alias(f"{t}_hi") for t in SMOOTH_TERMS],
                     F.avg("store_goal").alias("sg"), F.avg("is_holiday_season").alias("hol")).first()
     names = ["(Intercept)", *model.feature_names]
     beta = np.array([model.glm.intercept, *model.glm.coefficients.toArray()])
-    cov = model.covariance
+    error = lambda design: np.sqrt(np.clip(np.einsum("ij,jk,ik->i", design, model.covariance, design), 0, None))
+    columns = {t: [names.index(f"{t}_b{i}") for i in range(1, 5)] for t in SMOOTH_TERMS}
     rows = []
     for t in SMOOTH_TERMS:
         grid = np.linspace(rng[f"{t}_lo"], rng[f"{t}_hi"], points)
-        cols = [names.index(f"{t}_b{i}") for i in range(1, 5)]
-        basis = model.bases[t].values(grid)
-        effect = basis @ beta[cols]
-        se = np.sqrt(np.einsum("ij,jk,ik->i", basis, cov[np.ix_(cols, cols)], basis))
-        base_eta = beta[0] + beta[names.index("store_goal_k")] * rng["sg"] / 1000.0 + beta[names.index("is_holiday_season")] * rng["hol"]
-        for other in SMOOTH_TERMS:
-            if other != t:
-                oc = [names.index(f"{other}_b{i}") for i in range(1, 5)]
-                mid = np.array([(rng[f"{other}_lo"] + rng[f"{other}_hi"]) / 2.0])
-                base_eta += float(model.bases[other].values(mid) @ beta[oc])
+        alone = np.zeros((points, len(names)))
+        alone[:, columns[t]] = model.bases[t].values(grid)
+        whole = alone.copy()
+        whole[:, 0] = 1.0
+        whole[:, names.index("store_goal_k")] = rng["sg"] / 1000.0
+        whole[:, names.index("is_holiday_season")] = rng["hol"]
+        for other in set(SMOOTH_TERMS) - {t}:
+            middle = np.array([(rng[f"{other}_lo"] + rng[f"{other}_hi"]) / 2.0])
+            whole[:, columns[other]] = model.bases[other].values(middle)
+        effect, se = alone @ beta, error(alone)
         for dow in ("0", *WEEKDAYS):
-            shift = 0.0 if dow == "0" else beta[names.index(f"dow_{dow}")]
-            for g, x in enumerate(grid):
-                eta = base_eta + shift + effect[g]
-                rows.append((t, g + 1, float(x), int(dow), float(effect[g]), float(se[g]), float(effect[g] - 1.96 * se[g]),
-                             float(effect[g] + 1.96 * se[g]), math.exp(eta), math.exp(eta - 1.96 * se[g]), math.exp(eta + 1.96 * se[g])))
+            given = whole.copy()
+            if dow != "0":
+                given[:, names.index(f"dow_{dow}")] = 1.0
+            eta, width = given @ beta, 1.96 * error(given)
+            shown = (grid, effect, se, effect - 1.96 * se, effect + 1.96 * se, np.exp(eta), np.exp(eta - width), np.exp(eta + width))
+            rows += [(t, g + 1, x, int(dow), *rest) for g, (x, *rest) in enumerate(zip(*(v.tolist() for v in shown)))]
     return spark.createDataFrame(
         rows,
         "term string, grid_index int, x double, day_of_week int, effect double, se double, lower double, upper double, "

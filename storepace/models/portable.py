@@ -114,7 +114,7 @@ def to_onnx(spark: SparkSession, model: SpghModel, model_path: str) -> bytes:
     tree_attrs = [
         _attr_ints("nodes_treeids", nodes["tree"]),
         _attr_ints("nodes_nodeids", nodes["node"]),
-        _attr_ints("nodes_featureids", nodes["feature_index"].where(internal, 0).fillna(0).astype(int)),
+        _attr_ints("nodes_featureids", nodes["feature"].where(internal, 0).fillna(0).astype(int)),
         _attr_strings("nodes_modes", ["BRANCH_LEQ" if x else "LEAF" for x in internal]),
         _attr_double_tensor("nodes_values_as_tensor", nodes["threshold"].where(internal, 0.0).fillna(0.0)),
         _attr_ints("nodes_truenodeids", nodes["left"].where(internal, 0)),
