@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepace import config
@@ -69,16 +69,8 @@ def curve_rollup(curve: DataFrame, level: str = "store") -> DataFrame:
     )
 
 
-def redistribute_curve(by_hour: DataFrame, typical: DataFrame, new_hours: int = 12) -> DataFrame:
-    """Resample each store's N-hour curve to ``new_hours`` slots.
-
-    The curve is read as cumulative from (0, 0), linear between whole hours,
-    and sampled at j*N/M; each slot's share is the rise of the cumulative
-    curve across it, so a store's shares add to its total.
-    """
-    m = int(new_hours)
-    if m < 1:
-        raise ValueError("new_hours must be at least 1")
+def cumulative_curves(by_hour: DataFrame, typical: DataFrame) -> DataFrame:
+    """``store_id``, ``n_hours`` and ``pts``, the mean curve summed up over the typical hours."""
     spans = typical.select(
         "store_id", "open_hour", (F.col("close_hour") - F.col("open_hour")).alias("n_hours")
     ).filter(F.col("n_hours") >= 1)
@@ -93,24 +85,110 @@ def redistribute_curve(by_hour: DataFrame, typical: DataFrame, new_hours: int =
     )
     run = Window.partitionBy("store_id").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     # One row per store holding v_1..v_N and C(0)..C(N); N is at most 23.
-    cum = vals.withColumn("c", F.sum("v").over(run)).groupBy("store_id", "n_hours").agg(
+    return vals.withColumn("c", F.sum("v").over(run)).groupBy("store_id", "n_hours").agg(
         F.sort_array(F.collect_list(F.struct("k", "v", "c"))).alias("pts")
     )
-    slots = cum.select("store_id", "n_hours", "pts", F.explode(F.sequence(F.lit(1), F.lit(m))).alias("slot"))
 
-    def cum_at(j):
-        x = (j * F.col("n_hours")).cast("double") / F.lit(float(m))
-        kf = F.floor(x).cast("int")
-        frac = x - kf.cast("double")
-        c_k = F.when(kf == 0, F.lit(0.0)).otherwise(F.element_at("pts", kf).getField("c"))
-        v_next = F.when(kf >= F.col("n_hours"), F.lit(0.0)).otherwise(F.element_at("pts", kf + 1).getField("v"))
-        return c_k + frac * v_next
 
+def cumulative_at(slot: Column, slots: Column) -> Column:
+    """Cumulative curve after ``slot`` of ``slots`` equal parts of the open hours, linear between whole hours."""
+    x = (slot * F.col("n_hours")).cast("double") / slots.cast("double")
+    kf = F.floor(x).cast("int")
+    frac = x - kf.cast("double")
+    c_k = F.when(kf == 0, F.lit(0.0)).otherwise(F.element_at("pts", kf).getField("c"))
+    v_next = F.when(kf >= F.col("n_hours"), F.lit(0.0)).otherwise(F.element_at("pts", kf + 1).getField("v"))
+    return c_k + frac * v_next
+
+
+def redistribute_curve(by_hour: DataFrame, typical: DataFrame, new_hours: int = 12) -> DataFrame:
+    """Resample each store's N-hour curve to ``new_hours`` slots.
+
+    The curve is read as cumulative from (0, 0), linear between whole hours,
+    and sampled at j*N/M; each slot's share is the rise of the cumulative
+    curve across it, so a store's shares add to its total.
+    """
+    m = int(new_hours)
+    if m < 1:
+        raise ValueError("new_hours must be at least 1")
+    slot = F.col("slot")
+    slots = cumulative_curves(by_hour, typical).select("*", F.explode(F.sequence(F.lit(1), F.lit(m))).alias("slot"))
     return slots.select(
         "store_id",
-        F.col("slot").cast("int").alias("slot"),
-        (cum_at(F.col("slot")) - cum_at(F.col("slot") - 1)).alias("share"),
-        cum_at(F.col("slot")).alias("cum_share"),
+        slot.cast("int").alias("slot"),
+        (cumulative_at(slot, F.lit(m)) - cumulative_at(slot - 1, F.lit(m))).alias("share"),
+        cumulative_at(slot, F.lit(m)).alias("cum_share"),
+    )
+
+
+def hourly_store_goals(
+    goals: DataFrame, first_hours: DataFrame, typical: DataFrame, by_hour: DataFrame, hourly: DataFrame
+) -> DataFrame:
+    """Each store-day's goal spread over its opening hours by the store's curve.
+
+    A day without usable hours of its own takes the typical ones; without
+    those it is left out. The curve is resampled to the day's number of
+    hours, so its hourly goals add to the store goal. They are NULL if the
+    store has no curve or one that adds to 0.
+    """
+    keys = ["store_id", "business_date"]
+    opens, closes = F.hour("open_time"), F.hour("close_time")
+    own = F.coalesce((opens > 0) & (closes > opens), F.lit(False))
+    days = (
+        goals.select(*keys, "store_goal")
+        .join(first_hours.select(*keys, "open_time", "close_time"), keys, "left")
+        .join(typical, "store_id", "left")
+        .select(
+            *keys,
+            "store_goal",
+            F.when(own, opens).otherwise(F.col("open_hour")).alias("opens"),
+            F.when(own, closes).otherwise(F.col("close_hour")).alias("closes"),
+        )
+        .filter(F.col("closes") > F.col("opens"))
+        .join(cumulative_curves(by_hour, typical), "store_id", "left")
+    )
+    slot, slots, goal = F.col("slot"), F.col("closes") - F.col("opens"), F.col("store_goal").cast("double")
+    total = F.element_at("pts", -1).getField("c")
+    until = cumulative_at(slot, slots)
+    actual = hourly.groupBy(*keys, F.hour("sales_hour").alias("hour")).agg(F.sum("net_sales").alias("net_sales"))
+    return (
+        days.withColumn("slot", F.explode(F.sequence(F.lit(1), slots)))
+        .select(
+            *keys,
+            (F.col("opens") + slot - 1).cast("int").alias("hour"),
+            "store_goal",
+            F.try_divide(goal * (until - cumulative_at(slot - 1, slots)), total).alias("hourly_goal"),
+            F.try_divide(goal * until, total).alias("cum_goal"),
+        )
+        .join(actual, [*keys, "hour"], "left")
+        .withColumn("net_sales", F.coalesce("net_sales", F.lit(0)).cast("decimal(28,2)"))
+        .select(*keys, "hour", "store_goal", "hourly_goal", "cum_goal", "net_sales")
+    )
+
+
+def seasonal_curve_backtest(curve: DataFrame, split: dt.date | None = None) -> DataFrame:
+    """Errors of yearly, monthly and weekly curves on the days from ``split`` on.
+
+    Each curve is a mean over the days before; a month or week without any
+    takes the store's mean, and hours without that are left out.
+    """
+    rows = curve.filter(F.col("hour").isNotNull() & F.col("pct_daily_sales").isNotNull())
+    later = F.col("business_date") >= F.lit(split or config.HOLDOUT_START)
+    tested = rows.filter(later)
+    for level, keys in CURVE_LEVELS.items():
+        means = rows.filter(~later).groupBy(*keys).agg(F.avg("pct_daily_sales").alias(f"mean_{level}"))
+        tested = tested.join(means, list(keys), "inner" if level == "store" else "left")
+    levels = [
+        F.struct(
+            F.lit(level).alias("curve_level"),
+            (F.col("pct_daily_sales") - F.coalesce(f"mean_{level}", "mean_store")).alias("error"),
+        )
+        for level in CURVE_LEVELS
+    ]
+    errors = tested.select("store_id", F.explode(F.array(*levels)).alias("e")).select("store_id", "e.*")
+    return errors.groupBy("store_id", "curve_level").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(F.abs("error")).alias("mae"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
     )
 
 
@@ -122,18 +200,16 @@ def shift_sales_share(latest: DataFrame, by_hour: DataFrame) -> DataFrame:
     25-entry array, so the schedule side is joined once on store.
     """
     hours = by_hour.filter(F.col("hour").isNotNull()).select("store_id", "hour", F.coalesce("pct_daily_sales", F.lit(0.0)).alias("v"))
-    grid = hours.select("store_id").distinct().select("store_id", F.explode(F.sequence(F.lit(0), F.lit(24))).alias("h"))
+    below = lambda h: F.aggregate(F.filter("pts", lambda p: p["hour"] < h), F.lit(0.0), lambda c, p: c + p["v"])
     cum = (
-        grid.join(hours, (grid.store_id == hours.store_id) & (hours.hour < grid.h), "left")
-        .groupBy(grid.store_id, "h")
-        .agg(F.coalesce(F.sum("v"), F.lit(0.0)).alias("c"))
-        .groupBy("store_id")
-        .agg(F.sort_array(F.collect_list(F.struct("h", "c"))).alias("cum"))
+        hours.groupBy("store_id")
+        .agg(F.sort_array(F.collect_list(F.struct("hour", "v"))).alias("pts"))
+        .select("store_id", F.transform(F.sequence(F.lit(0), F.lit(24)), below).alias("cum"))
     )
     s, e = F.hour("shift_start"), F.hour("shift_end")
 
     def c_at(hcol):
-        return F.coalesce(F.element_at("cum", hcol + 1).getField("c"), F.lit(0.0))
+        return F.coalesce(F.element_at("cum", hcol + 1), F.lit(0.0))
 
     share = F.when(F.col("shift_start").isNull() | F.col("shift_end").isNull(), F.lit(None).cast("double")).when(
         e >= s, c_at(e) - c_at(s)

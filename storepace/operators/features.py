@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepace import config
@@ -64,6 +64,12 @@ def goal_days_with_sales(
     )
 
 
+def capped_goal_hours() -> Column:
+    """Goal hours cut to the shift's length, else to the open span (the first that is shorter)."""
+    gh, sd, mp = F.col("goal_hours"), F.col("shift_duration"), F.col("max_possible_hours")
+    return F.when(gh > sd, sd).when(gh > mp, mp).otherwise(gh).cast("decimal(18,2)")
+
+
 def corrected_goal_hours(goal_days: DataFrame, shifts: DataFrame) -> DataFrame:
     """Cap goal hours by shift length, then by the open span; add spgh.
 
@@ -71,17 +77,13 @@ def corrected_goal_hours(goal_days: DataFrame, shifts: DataFrame) -> DataFrame:
     gross sales per corrected hour rounded half away from zero in exact
     decimal arithmetic, 0 when the corrected hours are 0.
     """
-    gh, sd, mp = F.col("goal_hours"), F.col("shift_duration"), F.col("max_possible_hours")
-    corrected = (
-        F.when(gh > sd, sd).when(gh > mp, mp).otherwise(gh).cast("decimal(18,2)")
-    )
     ghc = F.col("goal_hours_corrected")
     spgh = F.when(ghc == 0, F.lit(0)).otherwise(
         F.round(F.col("gross_sales") / F.nullif(ghc, F.lit(0)), 2)
     ).cast("decimal(18,2)")
     return (
         goal_days.join(shifts, list(PANEL_KEY), "left")
-        .withColumn("goal_hours_corrected", corrected)
+        .withColumn("goal_hours_corrected", capped_goal_hours())
         .withColumn("spgh", spgh)
     )
 

@@ -58,6 +58,21 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], shares: Sequence[float])
     return names.join(quantiles.select("column_name", "quantiles"), "column_name", "left")
 
 
+def level_profile(df: DataFrame, cols: Sequence[str], target: str, is_training: Column) -> DataFrame:
+    """Rows per level of each column in training and holdout, and the target's training mean.
+
+    Levels are counted as text in one pass with partial sums, so a frequent
+    level costs no more than a rare one. NULL is a level.
+    """
+    levels = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in cols]
+    rows = df.select(F.explode(F.array(*levels)).alias("v"), F.col(target).cast("double").alias("y"), is_training.alias("train"))
+    return rows.groupBy("v.column_name", "v.level").agg(
+        F.count(F.when(F.col("train"), 1)).alias("train_rows"),
+        F.count(F.when(~F.col("train"), 1)).alias("holdout_rows"),
+        F.avg(F.when(F.col("train"), F.col("y"))).alias(f"train_mean_{target}"),
+    )
+
+
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample sd, min, exact interpolated quartiles and max, one
     output row per column."""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storepace.operators import curves, sales
+from storepace.operators.cleaning import first_per_key
 from storepace.plans import inputs
 from storepace.plans.sales import STORE_HOURLY_SALES_CTE
+from storepace.session import ensure_checkpoint_dir
 
 STORE_CURVE_CTE = """store_curve AS (
   SELECT h.store_id, h.business_date, h.sales_hour,
@@ -47,21 +51,25 @@ STORE_CURVE_BY_MONTH_HOUR_SQL = inputs.with_ctes(CURVE_CTES, _rollup_sql("store_
 
 BY_HOUR_CTE = "by_hour AS (" + _rollup_sql("store_id, hour") + ")"
 
-REDISTRIBUTE_STORE_CURVE_SQL = inputs.with_ctes(
-    CURVE_CTES
-    + (
-        BY_HOUR_CTE,
-        """spans AS (
+CUMULATIVE_CTES = (
+    BY_HOUR_CTE,
+    """spans AS (
   SELECT store_id, open_hour, close_hour - open_hour AS n FROM typical_store_hours
   WHERE close_hour - open_hour >= 1)""",
-        """pts AS (
+    """pts AS (
   SELECT s.store_id, s.n, k.k, COALESCE(c.pct_daily_sales, 0.0) AS v
   FROM spans s
   JOIN (SELECT unnest(range(1, 25)) AS k) k ON k.k <= s.n
   LEFT JOIN by_hour c ON c.store_id = s.store_id AND c.hour = s.open_hour + k.k - 1)""",
-        """cum AS (
+    """cum AS (
   SELECT *, SUM(v) OVER (PARTITION BY store_id ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c
   FROM pts)""",
+)
+
+REDISTRIBUTE_STORE_CURVE_SQL = inputs.with_ctes(
+    CURVE_CTES
+    + CUMULATIVE_CTES
+    + (
         """evals AS (
   SELECT s.store_id, s.n, j.slot, e.which,
          CAST((j.slot - e.which) * s.n AS DOUBLE) / 12.0 AS x
@@ -166,3 +174,90 @@ def shift_coverage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled associates per store-day and hour against the store's mean hourly sales share."""
     by_hour = curves.curve_rollup(store_curve_rows(spark, data_dir), "store")
     return curves.shift_coverage_by_hour(inputs.latest_schedule_rows(spark, data_dir), by_hour)
+
+
+HOURLY_STORE_GOALS_SQL = inputs.with_ctes(
+    CURVE_CTES
+    + CUMULATIVE_CTES
+    + (
+        "goal_rows AS (SELECT *, row_number() OVER () AS src_pos FROM store_goals)",
+        """first_goals AS (
+  SELECT store_id, business_date, store_goal
+  FROM (SELECT *, row_number() OVER (PARTITION BY store_id, business_date ORDER BY src_pos) AS rn FROM goal_rows) t
+  WHERE rn = 1)""",
+        """open_days AS (
+  SELECT g.*, CASE WHEN hour(f.open_time) > 0 AND hour(f.close_time) > hour(f.open_time)
+                   THEN hour(f.open_time) ELSE t.open_hour END AS a,
+         CASE WHEN hour(f.open_time) > 0 AND hour(f.close_time) > hour(f.open_time)
+              THEN hour(f.close_time) ELSE t.close_hour END AS b
+  FROM first_goals g
+  LEFT JOIN first_store_hours f ON f.store_id = g.store_id AND f.business_date = g.business_date
+  LEFT JOIN typical_store_hours t ON t.store_id = g.store_id)""",
+        """slots AS (
+  SELECT o.*, j.j, s.n FROM open_days o JOIN (SELECT unnest(range(1, 25)) AS j) j ON j.j <= o.b - o.a
+  LEFT JOIN spans s ON s.store_id = o.store_id)""",
+        """edges AS (
+  SELECT s.*, e.which, CAST((s.j - e.which) * s.n AS DOUBLE) / (s.b - s.a) AS x
+  FROM slots s JOIN (SELECT unnest([0, 1]) AS which) e ON TRUE)""",
+        """shares AS (
+  SELECT e.store_id, e.business_date, e.a, e.j, e.store_goal,
+         SUM((1 - 2 * e.which) * (COALESCE(c.c, 0) + (e.x - floor(e.x)) * COALESCE(v.v, 0))) AS share
+  FROM edges e
+  LEFT JOIN cum c ON c.store_id = e.store_id AND c.k = CAST(floor(e.x) AS INTEGER)
+  LEFT JOIN cum v ON v.store_id = e.store_id AND v.k = CAST(floor(e.x) AS INTEGER) + 1
+  GROUP BY e.store_id, e.business_date, e.a, e.j, e.store_goal)""",
+        """split AS (
+  SELECT *, a + j - 1 AS hour,
+         store_goal * share / nullif(SUM(share) OVER (PARTITION BY store_id, business_date), 0) AS hourly_goal
+  FROM shares)""",
+        """hour_net AS (
+  SELECT store_id, business_date, hour(sales_hour) AS hour, SUM(net_sales) AS net_sales
+  FROM store_hourly GROUP BY store_id, business_date, hour(sales_hour))""",
+    ),
+    """SELECT s.store_id, s.business_date, CAST(s.hour AS INTEGER) AS hour, s.store_goal, s.hourly_goal,
+       SUM(s.hourly_goal) OVER (PARTITION BY s.store_id, s.business_date ORDER BY s.j) AS cum_goal,
+       CAST(COALESCE(h.net_sales, 0) AS DECIMAL(28,2)) AS net_sales
+FROM split s
+LEFT JOIN hour_net h ON h.store_id = s.store_id AND h.business_date = s.business_date AND h.hour = s.hour""",
+)
+
+SEASONAL_CURVE_BACKTEST_SQL = inputs.with_ctes(
+    CURVE_CTES
+    + (
+        "rated AS (SELECT * FROM store_curve WHERE hour IS NOT NULL AND pct_daily_sales IS NOT NULL)",
+        "earlier AS (SELECT * FROM rated WHERE business_date < DATE '2026-01-01')",
+        "by_store AS (SELECT store_id, hour, AVG(pct_daily_sales) AS p FROM earlier GROUP BY ALL)",
+        "by_month AS (SELECT store_id, month, hour, AVG(pct_daily_sales) AS p FROM earlier GROUP BY ALL)",
+        "by_week AS (SELECT store_id, week_of_year, hour, AVG(pct_daily_sales) AS p FROM earlier GROUP BY ALL)",
+        """tested AS (
+  SELECT r.store_id, r.pct_daily_sales - s.p AS e_store, r.pct_daily_sales - COALESCE(m.p, s.p) AS e_month,
+         r.pct_daily_sales - COALESCE(w.p, s.p) AS e_week
+  FROM rated r JOIN by_store s USING (store_id, hour)
+  LEFT JOIN by_month m USING (store_id, month, hour)
+  LEFT JOIN by_week w USING (store_id, week_of_year, hour)
+  WHERE r.business_date >= DATE '2026-01-01')""",
+    ),
+    "\nUNION ALL\n".join(
+        f"""SELECT store_id, '{level}' AS curve_level, COUNT(*) AS n_rows, AVG(abs(e_{level})) AS mae,
+       sqrt(AVG(e_{level} * e_{level})) AS rmse FROM tested GROUP BY store_id"""
+        for level in curves.CURVE_LEVELS
+    ),
+)
+
+
+def hourly_store_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals for each opening hour of each store-day, beside the hour's actual sales."""
+    ensure_checkpoint_dir(spark)
+    # Hourly sales shape the curve and stand beside the goals: the lines are scanned once.
+    hourly = sales.store_hourly_sales(inputs.source(spark, data_dir, "txn_lines")).checkpoint()
+    typical = inputs.typical_hours(spark, data_dir)
+    curve = curves.build_store_curve(hourly, typical, inputs.store_attributes(spark, data_dir))
+    goals = first_per_key(inputs.source(spark, data_dir, "store_goals", ordered=True), ["store_id", "business_date"])
+    first_hours = inputs.first_store_hour_rows(spark, data_dir)
+    return curves.hourly_store_goals(goals, first_hours, typical, curves.curve_rollup(curve, "store"), hourly)
+
+
+def seasonal_curve_backtest(spark: SparkSession, data_dir: str, split: dt.date | None = None) -> DataFrame:
+    """Whether monthly or weekly curves predict later hourly shares better than one curve a year."""
+    ensure_checkpoint_dir(spark)
+    return curves.seasonal_curve_backtest(store_curve_rows(spark, data_dir).checkpoint(), split)

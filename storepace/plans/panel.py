@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepace import config
+from storepace.functions.columns import safe_ratio
 from storepace.operators import features, profiling
 from storepace.plans import inputs
 from storepace.plans.stored_panel import stored_panel_rows
@@ -337,6 +338,63 @@ def build_sales_panel(spark: SparkSession, data_dir: str, start: dt.date = confi
     return features.calendar_tenure_features(out)
 
 
+TENURE_PRODUCTIVITY_CURVE_SQL = inputs.with_ctes(
+    (
+        inputs.DAILY_SALES_CTE,
+        inputs.FIRST_SALE_CTE,
+        inputs.LATEST_SCHEDULES_CTE,
+        inputs.TYPICAL_STORE_HOURS_CTE,
+        inputs.SHIFT_FEATURES_CTE,
+        """selling_days AS (
+  SELECT d.*, 12 * (year(d.business_date) - year(f.first_sale_date)) + month(d.business_date) - month(f.first_sale_date)
+              AS tenure_months,
+         CASE WHEN s.store_id IS NULL THEN NULL WHEN s.hours_since_open <= 3 THEN 'Morning'
+              WHEN s.hours_since_open <= 6 THEN 'Midday' WHEN s.hours_since_open <= 9 THEN 'Evening'
+              ELSE 'Closing' END AS time_of_day,
+         CASE WHEN g.goal_hours > s.shift_duration THEN s.shift_duration
+              WHEN g.goal_hours > s.max_possible_hours THEN s.max_possible_hours ELSE g.goal_hours END AS hours
+  FROM daily_sales d
+  JOIN first_sale f ON f.associate_id = d.associate_id AND f.first_sale_date >= DATE '2020-01-01'
+  LEFT JOIN associate_goals g ON g.business_date = d.business_date AND g.store_id = d.store_id
+                             AND g.associate_id = d.associate_id AND g.business_date >= DATE '2025-11-01'
+  LEFT JOIN shift_features s ON s.business_date = d.business_date AND s.store_id = d.store_id
+                            AND s.associate_id = d.associate_id AND s.business_date > DATE '2025-11-01')""",
+    ),
+    """SELECT CAST(tenure_months AS INTEGER) AS tenure_months, time_of_day, COUNT(*) AS n_rows,
+       COUNT(DISTINCT associate_id) AS associates, CAST(SUM(gross_sales) AS DECIMAL(38,2)) AS gross_sales,
+       CAST(SUM(CASE WHEN hours > 0 THEN hours END) AS DECIMAL(28,2)) AS goal_hours,
+       CAST(SUM(CASE WHEN hours > 0 THEN COALESCE(gross_sales, 0) END) AS DOUBLE)
+         / CAST(SUM(CASE WHEN hours > 0 THEN hours END) AS DOUBLE) AS sales_per_goal_hour
+FROM selling_days GROUP BY tenure_months, time_of_day""",
+)
+
+
+def tenure_productivity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per goal hour by months since the first sale and time of day.
+
+    Covers all selling days of associates whose whole history is known; days
+    without a goal or a shift count as such, with NULL hours or time of day.
+    """
+    from storepace.operators import sales
+
+    txn = inputs.source(spark, data_dir, "txn_lines")
+    first = sales.first_sale(txn).filter(F.col("first_sale_date") >= F.lit(config.LONG_TENURE_CUTOFF))
+    date, keys = F.col("business_date"), ["store_id", "business_date", "associate_id"]
+    goals = inputs.source(spark, data_dir, "associate_goals").filter(date >= F.lit(config.GOAL_START))
+    shifts = features.time_of_day(inputs.shift_rows(spark, data_dir).filter(date > F.lit(config.GOAL_START)))
+    days = sales.associate_daily_sales(txn).join(first, "associate_id").join(goals.select(*keys, "goal_hours"), keys, "left")
+    days = features.calendar_tenure_features(features.corrected_goal_hours(days, shifts))
+    hours = F.when(F.col("goal_hours_corrected") > 0, F.col("goal_hours_corrected"))
+    planned = F.when(hours.isNotNull(), F.coalesce("gross_sales", F.lit(0)))
+    return days.groupBy("tenure_months", "time_of_day").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("associate_id").alias("associates"),
+        F.sum("gross_sales").cast("decimal(38,2)").alias("gross_sales"),
+        F.sum(hours).cast("decimal(28,2)").alias("goal_hours"),
+        safe_ratio(F.sum(planned), F.sum(hours)).alias("sales_per_goal_hour"),
+    )
+
+
 def export_panel_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the panel as Parquet, CSV and Arrow IPC files and as a catalog table.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepace import config
+from storepace.models.spec import gate
 from storepace.operators import features, hours, profiling
 from storepace.operators.ordering import top_k
 from storepace.plans import inputs
@@ -213,3 +215,47 @@ LEFT JOIN (SELECT CASE {cases} ELSE {len(TENURE_LOG_EDGES) + 1} END AS bin, COUN
 
 
 TENURE_LOG_BINS_SQL = _tenure_bins_sql()
+
+# Category columns of the panel and how reference SQL derives them from the goal rows.
+CATEGORY_COLUMNS = {
+    "store_id": "store_id",
+    "associate_id": "associate_id",
+    "channel": "channel",
+    "region": "region",
+    "district": "district",
+    "tenure_bucket": "CASE WHEN tm <= 1 THEN '0_30d' WHEN tm <= 3 THEN '31_90d' WHEN tm <= 6 THEN '91_180d' ELSE '180d_plus' END",
+    "month": "month(business_date)",
+    "year": "year(business_date)",
+    "week_of_year": "weekofyear(business_date)",
+    "day_of_week": "dayofweek(business_date)",
+    "seasonal_hire": "CAST(month(first_sale_date) IN (11, 12) AS INTEGER)",
+    "is_holiday_season": "CAST(month(business_date) IN (11, 12) AS INTEGER)",
+    "is_weekend": "CAST(dayofweek(business_date) IN (5, 6, 0) AS INTEGER)",
+}
+
+CATEGORY_LEVEL_PROFILE_SQL = inputs.with_ctes(
+    inputs.PANEL_BASE_CTES
+    + (
+        inputs.STORE_MASTER_CTE,
+        """gated AS (
+  SELECT c.*, m.channel, m.region, m.district, c.business_date < DATE '2026-01-01' AS train,
+         12 * (year(c.business_date) - year(c.first_sale_date)) + month(c.business_date) - month(c.first_sale_date) AS tm
+  FROM corrected c JOIN store_master m ON m.store_id = c.store_id
+  WHERE c.goal_hours_corrected BETWEEN 4 AND 9 AND c.store_goal > 0 AND c.hours_since_open IS NOT NULL
+    AND m.channel IS NOT NULL)""",
+    ),
+    "\nUNION ALL\n".join(
+        f"""SELECT '{name}' AS column_name, CAST({value} AS VARCHAR) AS level, COUNT(CASE WHEN train THEN 1 END) AS train_rows,
+       COUNT(CASE WHEN NOT train THEN 1 END) AS holdout_rows, AVG(CASE WHEN train THEN CAST(spgh AS DOUBLE) END) AS train_mean_spgh
+FROM gated GROUP BY 2"""
+        for name, value in CATEGORY_COLUMNS.items()
+    ),
+)
+
+
+def category_level_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and mean target of every category level, with levels only the holdout has."""
+    days = features.corrected_goal_hours(inputs.goal_days(spark, data_dir), inputs.shift_rows(spark, data_dir))
+    panel = features.calendar_tenure_features(days).join(inputs.store_attributes(spark, data_dir), "store_id", "left")
+    is_training = F.col("business_date") < F.lit(config.HOLDOUT_START)
+    return profiling.level_profile(gate(panel), list(CATEGORY_COLUMNS), "spgh", is_training)
