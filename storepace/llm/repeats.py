@@ -196,6 +196,38 @@ def _pairs(found: Iterator[tuple[int, bytes]]) -> pa.Table:
     return pa.table([pa.array(ids, pa.int64()), pa.array(values, pa.binary())], names=["doc_id", "found"])
 
 
+def spread(doc: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each document, whatever order its id follows."""
+    return (mix(doc.astype(np.int64).view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+
+
+DEALT = "documents bigint, doc binary, found binary"
+
+
+def dealt(groups: int, doc: np.ndarray, *values: np.ndarray) -> pa.Table:
+    """Values found for many documents, in one row per group of documents."""
+    group, table = spread(doc, groups), np.column_stack(values).astype("<i4")
+    order = np.argsort(group, kind="stable")
+    rows = [own for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(own)]
+    columns = (
+        pa.array([int(group[own[0]]) for own in rows], pa.int64()),
+        pa.array([doc[own].astype("<i8").tobytes() for own in rows], pa.binary()),
+        pa.array([table[own].tobytes() for own in rows], pa.binary()),
+    )
+    return pa.table(columns, names=["documents", "doc", "found"])
+
+
+def gathered(found: DataFrame, width: int) -> DataFrame:
+    """``doc_id`` and everything ``found`` for it, ``width`` numbers each time."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        doc = np.frombuffer(b"".join(table["doc"].to_pylist()), "<i8")
+        values = np.frombuffer(b"".join(table["found"].to_pylist()), "<i4").reshape(-1, width)
+        return _pairs(by_document(doc, values))
+
+    return found.groupBy("documents").applyInArrow(gather, "doc_id bigint, found binary")
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
@@ -203,12 +235,12 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch, i, data[offsets[i] : offsets[i + 1]]
 
 
-def shared_places(texts: DataFrame, parts: int, most: int = 2_000_000) -> DataFrame:
+def shared_places(texts: DataFrame, parts: int, groups: int, most: int = 2_000_000) -> DataFrame:
     """Sampled places whose first bytes also begin a sampled suffix elsewhere.
 
     A task that sees a string in two documents knows all its places at once
-    and tells the others of two of them, so a passage that very many
-    documents share does not gather in one task.
+    and tells the others of two of them. The places it knows are spread by
+    document, so a passage that very many documents share gathers nowhere.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,8 +256,8 @@ def shared_places(texts: DataFrame, parts: int, most: int = 2_000_000) -> DataFr
             sent = ~shared
             sent[starts], sent[ends] = True, True
             out = []
-            part = (key >> np.uint64(32)) % np.uint64(parts)
-            for own, first in ((np.flatnonzero(sent), 0), (np.flatnonzero(shared), parts)):
+            by_key = ((key >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+            for own, part, first in ((np.flatnonzero(sent), by_key, 0), (np.flatnonzero(shared), spread(doc, parts), parts)):
                 own = own[np.lexsort((doc[own], part[own]))]
                 for group in np.split(own, np.flatnonzero(np.diff(part[own])) + 1):
                     if len(group):
@@ -248,18 +280,18 @@ def shared_places(texts: DataFrame, parts: int, most: int = 2_000_000) -> DataFr
             np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("key", "<u4"), ("doc", "<i8"), ("at", "<i4"))
         )
         if part[0].as_py() >= parts:  # known to be shared
-            return _pairs(by_document(doc, at))
+            return dealt(groups, doc, at)
         order = np.lexsort((doc, key))
         starts = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
         ends = np.append(starts[1:], len(key)) - 1
         own = order[np.repeat(doc[order[starts]] != doc[order[ends]], ends - starts + 1)]
-        return _pairs(by_document(doc[own], at[own]))
+        return dealt(groups, doc[own], at[own])
 
     sampled = texts.mapInArrow(sample, "part bigint, key binary, doc binary, at binary")
-    return sampled.groupBy("part").applyInArrow(find, "doc_id bigint, found binary")
+    return gathered(sampled.groupBy("part").applyInArrow(find, DEALT), 1)
 
 
-def repeats_at(texts: DataFrame, places: DataFrame, parts: int, most: int = 300_000) -> DataFrame:
+def repeats_at(texts: DataFrame, places: DataFrame, parts: int, groups: int, most: int = 300_000) -> DataFrame:
     """Ranges of repeated windows, from the suffixes at the given places."""
     names = ("part", *Run._fields)
 
@@ -295,7 +327,7 @@ def repeats_at(texts: DataFrame, places: DataFrame, parts: int, most: int = 300_
 
         for batch, i, data in _texts(batches):
             s = sample_suffixes(data)
-            found = np.frombuffer(b"".join(batch["places"][i].as_py()), "<i4")
+            found = np.frombuffer(batch["places"][i].as_py(), "<i4")
             own = np.isin(s.at, found)
             at, lo, hi = s.at[own], s.lo[own], s.hi[own]
             place = np.arange(LENGTH)
@@ -317,12 +349,11 @@ def repeats_at(texts: DataFrame, places: DataFrame, parts: int, most: int = 300_
             doc, lo, hi = (np.concatenate([getattr(r, f) for r in rows]) for f in ("doc", "lo", "hi"))
         else:
             doc, lo, hi = repeated_windows(rows)
-        return _pairs(by_document(doc, lo, hi))
+        return dealt(groups, doc, lo, hi)
 
-    gathered = places.groupBy("doc_id").agg(F.collect_list("found").alias("places"))
-    sorted_runs = texts.join(gathered, "doc_id").select("doc_id", "text", "places")
+    sorted_runs = texts.join(places, "doc_id").select("doc_id", "text", F.col("found").alias("places"))
     schema = ", ".join(["part bigint", *(f"`{f}` binary" for f in Run._fields)])
-    return sorted_runs.mapInArrow(runs, schema).groupBy("part").applyInArrow(merge, "doc_id bigint, found binary")
+    return gathered(sorted_runs.mapInArrow(runs, schema).groupBy("part").applyInArrow(merge, DEALT), 2)
 
 
 def covered(ranges: np.ndarray) -> list[tuple[int, int]]:
@@ -360,14 +391,15 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     ids = firsts.select(F.col("first_id").alias("doc_id")).distinct()
     texts = scratch.save_by(docs.join(ids, "doc_id"), "texts", "doc_id")
-    parts = max(32, int(rows.agg(F.sum("n_bytes")).first()[0] or 0) >> 24)
-    ranges = repeats_at(texts, shared_places(texts, parts), parts).groupBy("doc_id").agg(F.collect_list("found").alias("found"))
+    size = int(rows.agg(F.sum("n_bytes")).first()[0] or 0)
+    parts, groups = max(8, size >> 24), 1 + (size >> 26)  # of suffixes and of documents
+    ranges = repeats_at(texts, shared_places(texts, parts, groups), parts, groups)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, removed, kept = [], [], []
             for _, i, data in _texts(iter([batch])):
-                found = np.frombuffer(b"".join(batch["found"][i].as_py()), "<i4").reshape(-1, 2)
+                found = np.frombuffer(batch["found"][i].as_py(), "<i4").reshape(-1, 2)
                 spans = covered(found[found[:, 1] + LENGTH <= len(data)])
                 edges = [0, *(e for s in spans for e in s), len(data)]
                 digests.append(hashlib.sha256(data.tobytes()).hexdigest())
