@@ -2,7 +2,7 @@
 
 Per host, the path segments form a tree. Segments that are rare among
 their siblings (article numbers, slugs) become one wildcard branch,
-sibling branches of similar labelled purity are merged, and a url whose
+sibling branches whose labels don't tell them apart are merged, and a url whose
 branch is mostly labelled bad is blocked. Only DataFrame operations run.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +47,7 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Col
     return name, verdict
 
 
-def path_templates(urls: DataFrame, scratch: Scratch, depth: int = 4, min_share: float = 0.02, min_rows: int = 5) -> DataFrame:
+def path_templates(urls: DataFrame, scratch: Scratch, min_share: float = 0.02, min_rows: int = 5) -> DataFrame:
     """Add ``template``: the path with its variable segments as ``*``.
 
     A segment stays literal if, among the urls of its host with the same
@@ -54,16 +55,16 @@ def path_templates(urls: DataFrame, scratch: Scratch, depth: int = 4, min_share:
     least, or if it has that share under the same template at all hosts (so
     that small hosts keep what is common, such as a language). That bounds
     the literal branches of a node by 2 / ``min_share``, however many urls
-    there are. Segments from ``depth`` on count as one. Each level's literal segments are stored,
-    so that a level costs one pass over ``urls`` and not one per level above.
+    there are. The tree grows until no template has ``min_rows`` urls that go
+    on below it; what is left of a path there is one ``*``. Each level is
+    stored and only urls that go on reach the next.
     """
-    urls = urls.withColumn("_segments", F.split(F.regexp_replace("path", "^/", ""), "/", depth)).withColumn(
-        "template", F.lit("")
-    )
-    for level in range(depth):
-        segment = F.get("_segments", F.lit(level))
-        at = urls.withColumn("_segment", segment)
-        children = at.where("_segment is not null").groupBy("host", "template", "_segment").agg(F.count(F.lit(1)).alias("n"))
+    segments = F.split(F.regexp_replace("path", "^/", ""), "/")
+    urls = urls.withColumns({"_segments": segments, "template": F.lit("")})
+    level, ended = 0, []
+    while True:
+        at = urls.withColumn("_segment", F.get("_segments", F.lit(level)))
+        children = at.groupBy("host", "template", "_segment").agg(F.count(F.lit(1)).alias("n"))
         parents = children.groupBy("host", "template").agg(F.sum("n").alias("total"))
         everywhere = children.groupBy("template", "_segment").agg(F.sum("n").alias("all_n"))
         common = (
@@ -79,26 +80,62 @@ def path_templates(urls: DataFrame, scratch: Scratch, depth: int = 4, min_share:
             .where(frequent | F.col("common"))
             .select("host", "template", "_segment", F.lit(True).alias("_literal"))
         )
-        literal = scratch.save(literal, f"literal_{level}")
-        step = F.when(F.col("_segment").isNull(), "").otherwise(
-            F.concat(F.lit("/"), F.when(F.col("_literal"), F.col("_segment")).otherwise("*"))
-        )
-        urls = (
-            at.join(literal, ["host", "template", "_segment"], "left")
-            .withColumn("template", F.concat("template", step))
-            .drop("_segment", "_literal")
+        segment = F.when(F.col("_literal"), F.col("_segment")).otherwise("*")
+        grown = at.join(literal, ["host", "template", "_segment"], "left").withColumn("template", F.concat("template", F.lit("/"), segment))
+        grown = scratch.save(grown.drop("_segment", "_literal"), f"level_{level}")
+        level += 1
+        longer = F.size("_segments") > level
+        splits = grown.where(longer).groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
+        splits = scratch.save(splits.select("template", F.lit(True).alias("_splits")), f"splits_{level}")
+        marked = grown.join(splits, "template", "left").withColumn("_on", longer & F.coalesce("_splits", F.lit(False)))
+        rest = F.when(longer, F.concat("template", F.lit("/*"))).otherwise(F.col("template"))
+        ended.append(marked.where(~F.col("_on")).withColumn("template", rest).drop("_segments", "_splits", "_on"))
+        if splits.isEmpty():
+            return reduce(DataFrame.unionByName, ended)
+        urls = marked.where("_on").drop("_splits", "_on")
+
+
+GROUPS = "array<struct<n:bigint,b:bigint,prior:double,members:array<string>>>"
+
+
+def merge_alike(siblings: Column, z: float = 1.96) -> Column:
+    """Groups of labelled branches whose shares of bad urls don't differ significantly.
+
+    ``siblings`` are in order of their share. Each joins the group before it
+    unless a test of two proportions (one bad and one good url added to both,
+    so that it holds for few labels) tells the two apart.
+    """
+
+    def rate(s: Column) -> tuple[Column, Column]:
+        share = (s["b"] + 1) / (s["n"] + 2)
+        return share, share * (1 - share) / (s["n"] + 2)
+
+    def add(groups: Column, s: Column) -> Column:
+        last = F.try_element_at(groups, F.lit(-1))
+        (p, p_error), (q, q_error) = rate(last), rate(s)
+        member = F.array(s["template"])
+        alone = F.struct(s["n"].alias("n"), s["b"].alias("b"), s["prior"].alias("prior"), member.alias("members"))
+        joined = F.struct(
+            (last["n"] + s["n"]).alias("n"),
+            (last["b"] + s["b"]).alias("b"),
+            (last["prior"] + s["prior"]).alias("prior"),
+            F.concat(last["members"], member).alias("members"),
         )
-    return urls.drop("_segments")
+        before = F.slice(groups, 1, F.greatest(F.size(groups) - 1, F.lit(0)))
+        alike = (p - q) * (p - q) <= z * z * (p_error + q_error)
+        return F.when(alike, F.concat(before, F.array(joined))).otherwise(F.concat(groups, F.array(alone)))
 
+    return F.aggregate(siblings, F.array().cast(GROUPS), add)
 
-def branch_purity(urls: DataFrame, weight: float = 4.0, bands: int = 5) -> DataFrame:
+
+def branch_purity(urls: DataFrame, weight: float = 4.0) -> DataFrame:
     """Smoothed share of bad urls of each (``host``, ``template``).
 
-    ``bad`` is 1, 0 or null (no label). A branch with few labels leans on the
-    same template at all hosts, and that on the share among all labels, each
-    counting as ``weight`` labelled urls. Branches of one host whose smoothed
-    shares fall into the same of ``bands`` equal bands are alike: they are
-    merged and judged by their pooled labels.
+    ``bad`` is 1, 0 or null (no label). Branches of one node with labels are
+    merged where these don't tell them apart, and judged by their pooled
+    labels. Few labels lean on the same template at all hosts, and that on
+    the share among all labels, each counting as ``weight`` labelled urls; a
+    branch without labels is judged by these alone.
     """
     counts = urls.groupBy("host", "template").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("b"))
     everywhere = counts.groupBy("template").agg(F.sum("n").alias("tn"), F.sum("b").alias("tb"))
@@ -106,14 +143,20 @@ def branch_purity(urls: DataFrame, weight: float = 4.0, bands: int = 5) -> DataF
     shared = everywhere.join(F.broadcast(overall)).select(
         "template", ((F.col("tb") + weight * F.col("rate")) / (F.col("tn") + weight)).alias("prior")
     )
-    smoothed = counts.join(shared, "template").withColumn(
-        "share", (F.col("b") + weight * F.col("prior")) / (F.col("n") + weight)
-    )
-    smoothed = smoothed.withColumn("band", F.least(F.floor(F.col("share") * bands), F.lit(bands - 1)))
-    merged = smoothed.groupBy("host", "band").agg(
-        ((F.sum("b") + weight * F.avg("prior")) / (F.sum("n") + weight)).alias("purity")
+    branches = counts.join(shared, "template")
+    sibling = F.struct((F.col("b") / F.col("n")).alias("share"), "template", "n", "b", "prior")
+    merged = (
+        branches.where("n > 0")
+        .groupBy("host", F.regexp_replace("template", "/[^/]*$", "").alias("parent"))
+        .agg(F.sort_array(F.collect_list(sibling)).alias("siblings"))  # a node has few branches
+        .select("host", F.explode(merge_alike(F.col("siblings"))).alias("g"))
+        .select(
+            "host",
+            F.explode("g.members").alias("template"),
+            ((F.col("g.b") + weight * F.col("g.prior") / F.size("g.members")) / (F.col("g.n") + weight)).alias("pooled"),
+        )
     )
-    return smoothed.join(merged, ["host", "band"]).select("host", "template", "purity")
+    return branches.join(merged, ["host", "template"], "left").select("host", "template", F.coalesce("pooled", "prior").alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5) -> DataFrame:
