@@ -9,6 +9,7 @@ runs of words at once.
 
 from __future__ import annotations
 
+import itertools
 import pickle
 import re
 from collections.abc import Iterable, Iterator, Sequence
@@ -67,7 +68,7 @@ SEPARATOR = re.compile(r"[^\w\s]+")
 
 def shape(word: str) -> str:
     """Runs of digits, small and other letters as 9, a and A; the rest as it is."""
-    word = re.sub(r"[^\W\d_A-Z]+", "a", re.sub(r"[A-Z]+", "A", word[:80]))
+    word = re.sub(r"[^\W\d_A-Z]+", "a", re.sub(r"[A-Z]+", "A", word))
     return re.sub(r"[0-9]+", "9", word).rstrip(".,;:!?")
 
 
@@ -94,6 +95,23 @@ def word_features(words: Sequence[str], i: int) -> list[str]:
     ]
 
 
+def run_features(words: Sequence[str]) -> list[list[str]]:
+    """Features of every word of a run.
+
+    Neighbouring words of digits are also taken as one number: if it is as
+    long as a card's, whether it passes the card checksum tells the two apart.
+    """
+    features = [word_features(words, i) for i in range(len(words))]
+    digits = [re.sub("[-.,:;!?]", "", w) for w in words]
+    for numeric, group in itertools.groupby(range(len(words)), lambda i: digits[i].isascii() and digits[i].isdigit()):
+        own = list(group)
+        number = "".join(digits[i] for i in own) if numeric else ""
+        if 14 <= len(number) <= 19:
+            for i in own:
+                features[i].append(f"checksum {passes_luhn(number)}")
+    return features
+
+
 def labelled_words(line: str) -> tuple[list[str], list[int]]:
     """Words and states of a line that marks its personal data as ``[kind:...]``."""
     words, states = [], []
@@ -160,7 +178,7 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 def fit(lines: Iterable[str], steps: int = 150, rate: float = 0.5, decay: float = 0.002) -> RandomField:
     """Train on labelled lines by gradient ascent on their likelihood."""
     rows = [labelled_words(line) for line in lines if line.strip()]
-    runs = [[word_features(words, i) for i in range(len(words))] for words, _ in rows]
+    runs = [run_features(words) for words, _ in rows]
     names = sorted({n for run in runs for f in run for n in f})
     field = RandomField(
         {n: i for i, n in enumerate(names)}, np.zeros((len(names), len(STATES))), np.where(FORBIDDEN, -50.0, 0.0)
@@ -255,7 +273,7 @@ def find_personal_data(docs: DataFrame, field: RandomField | None = None, column
             for lo in range(0, len(runs), 512):
                 part = runs[lo : lo + 512]
                 words = [[m[0] for m in run] for _, run in part]
-                states = field.decode([[word_features(w, i) for i in range(len(w))] for w in words])
+                states = field.decode([run_features(w) for w in words])
                 for (row, run), own in zip(part, states):
                     spans[row] += [
                         s for s in run_spans(run, own) if not any(s[1] < b[2] and b[1] < s[2] for b in base[row])
