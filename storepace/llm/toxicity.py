@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from storepace.llm.labels import training_sample
 from storepace.llm.words import ALPHANUMERIC, LOWER, Words, slices, text_bytes
 
-LONGEST = 62  # bytes of a word; longer ones are no terms
+SHORT = 62  # bytes of a word whose states fit in 64 bits
 FUZZY = 5  # shortest term, in bytes, that may be misspelled
 # What a non-ASCII character counts as: a quotation mark, a blank for other
 # punctuation and spaces, or (0) itself.
@@ -67,21 +67,29 @@ def build_trie(terms: list[bytes]) -> Node:
 def find_terms(words: np.ndarray, length: np.ndarray, root: Node, terms: list[bytes]) -> tuple[np.ndarray, ...]:
     """(word, term, edits) of every word within one edit of a term.
 
-    ``words`` holds 64 bytes a word, padded with zeros. An edit changes, adds
-    or removes one byte, or swaps two neighbours.
+    ``words`` holds 64 bytes a word or a multiple of that, padded with zeros.
+    An edit changes, adds or removes one byte, or swaps two neighbours.
     """
-    one, two = np.uint64(1), np.uint64(2)
+    short = words.shape[1] == 64  # the states of longer words are Python's whole numbers
+    number = np.uint64 if short else int
+    one, two = number(1), number(2)
     found = []
 
+    def bits(rows: np.ndarray) -> np.ndarray:
+        packed = np.packbits(rows, axis=1, bitorder="little")
+        if short:
+            return packed.view("<u8")[:, 0]
+        return np.array([int.from_bytes(r.tobytes(), "little") for r in packed], object)
+
     def walk(node: Node, own: np.ndarray, exact: np.ndarray, near: np.ndarray, swap: np.ndarray) -> None:
         if node.term >= 0:
-            end = length[own].astype(np.uint64)
+            end = length[own].astype(np.uint64 if short else object)
             same = (exact >> end) & one == one
             close = ((near >> end) & one == one) & ~same & (len(terms[node.term]) >= FUZZY)
             for hit, edits in ((same, 0), (close, 1)):
                 found.append((own[hit], np.full(hit.sum(), node.term), np.full(hit.sum(), edits)))
         for byte, child in node.children.items():
-            has = np.packbits(words[own] == byte, axis=1, bitorder="little").view("<u8")[:, 0]
+            has = bits(words[own] == byte)
             # Bit i: the term so far and the word's first i bytes agree.
             exact_next = (exact & has) << one
             near_next = ((near & has) << one) | exact | (exact << one) | (exact_next << one)
@@ -92,16 +100,16 @@ def find_terms(words: np.ndarray, length: np.ndarray, root: Node, terms: list[by
             if alive.any():
                 walk(child, own[alive], exact_next[alive], near_next[alive], swap_next[alive])
 
-    start = np.ones(len(words), np.uint64)
-    walk(root, np.arange(len(words)), start, start | (start << one), np.zeros_like(start))
+    start = np.full(len(words), one, np.uint64 if short else object)
+    walk(root, np.arange(len(words)), start, start | (start << one), start & two)
     return tuple(np.concatenate(x).astype(np.int64) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3
 
 
-def learn_lexicon(sample: DataFrame, most: int = 2000, least: int = 6, odds: float = 20.0) -> dict[bytes, float]:
+def learn_lexicon(sample: DataFrame, least: int = 6, odds: float = 20.0) -> dict[bytes, float]:
     """Terms of labelled texts and how strongly each speaks for label 1.
 
     A word counts once for each word it follows, so that a text copied many
-    times is no more evidence than one. ``most`` bounds the lexicon.
+    times is no more evidence than one. The sample bounds the lexicon.
     """
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = sample.select("label", F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F\p{P}\p{Z}]+").alias("w"))
@@ -113,12 +121,11 @@ def learn_lexicon(sample: DataFrame, most: int = 2000, least: int = 6, odds: flo
     total = counts.agg(F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good"))
     ratio = ((F.col("bad") + 0.5) / (F.col("all_bad") + 1)) / ((F.col("good") + 0.5) / (F.col("all_good") + 1))
     terms = (
-        counts.where((F.col("bad") >= least) & (F.octet_length("word") <= LONGEST))
+        counts.where(F.col("bad") >= least)
         .join(F.broadcast(total))
         .select("word", ratio.alias("ratio"), "bad")
         .where(F.col("ratio") >= odds)
         .orderBy(F.desc("bad"), "word")
-        .limit(most)
         .collect()
     )
     return {t["word"].encode(): float(np.log(t["ratio"])) for t in terms}
@@ -137,13 +144,19 @@ class Model:
         words = Words(data, offsets, ALPHANUMERIC)
         out = np.zeros((len(offsets) - 1, len(FEATURES)))
         hashes, first = np.unique(words.hash, return_index=True)
-        hashes, first = hashes[words.length[first] <= LONGEST], first[words.length[first] <= LONGEST]
-        if not len(first) or not self.terms:
+        near = words.length[first] <= 1 + max(map(len, self.terms), default=-1)  # one edit away at most
+        hashes, first = hashes[near], first[near]
+        if not len(first):
             return out
-        length = words.length[first]
-        at = words.start[first][:, None] + np.arange(64)
-        text = np.where(np.arange(64) < length[:, None], LOWER[data[np.minimum(at, len(data) - 1)]], 0)
-        word, term, edits = find_terms(text, length, build_trie(self.terms), self.terms)
+        length, trie, hits = words.length[first], build_trie(self.terms), []
+        for own in (np.flatnonzero(length <= SHORT), np.flatnonzero(length > SHORT)):
+            if len(own):
+                place = np.arange(64 * (1 + (length[own].max() + 1) // 64))
+                at = words.start[first[own]][:, None] + place
+                text = np.where(place < length[own][:, None], LOWER[data[np.minimum(at, len(data) - 1)]], 0)
+                word, term, edits = find_terms(text, length[own], trie, self.terms)
+                hits.append((own[word], term, edits))
+        word, term, edits = (np.concatenate(x) for x in zip(*hits))
         # A word close to several terms counts as the closest, then the strongest.
         order = np.lexsort((-self.weights[term], edits, word))
         word, nearest = np.unique(word[order], return_index=True)
