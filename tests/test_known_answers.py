@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storepace.functions.columns import standin_prediction
 from storepace.models import encoding
-from storepace.models.explain import _expected, _Tree, _tree_shap
+from storepace.models.forest import Forest, Tree
 from storepace.operators import allocation, curves, features, hours, profiling, rolling, sales
 from storepace.operators.cleaning import first_per_key, latest_per_key
 from storepace.operators.positions import contiguous_folds, with_global_position
@@ -248,7 +248,7 @@ def test_tree_shap_matches_brute_force():
     thr = np.array([0.5, 0.5, 0.8, 0, 0, 0, 0])
     val = np.array([0, 0, 0, 1.0, 3.0, 5.0, 9.0])
     cov = np.array([10, 6, 4, 2, 4, 3, 1.0])
-    tree = _Tree(1.0, left, right, feat, thr, val, cov)
+    forest = Forest.of([Tree(left, right, feat, thr, val, cov, np.zeros(7))], [1.0])
 
     def cond(x, s, j=0):
         if left[j] < 0:
@@ -259,8 +259,7 @@ def test_tree_shap_matches_brute_force():
         return (cov[left[j]] * cond(x, s, left[j]) + cov[right[j]] * cond(x, s, right[j])) / cov[j]
 
     for x in (np.array([0.2, 0.9, 0.0]), np.array([0.7, 0.1, 1.0]), np.array([0.9, 0.9, 0.0])):
-        phi = np.zeros(3)
-        _tree_shap(tree, x, phi)
+        phi = forest.contributions(x[None])[0]
         brute = np.zeros(3)
         for i in range(3):
             others = [k for k in range(3) if k != i]
@@ -269,7 +268,7 @@ def test_tree_shap_matches_brute_force():
                     w = math.factorial(len(s)) * math.factorial(2 - len(s)) / math.factorial(3)
                     brute[i] += w * (cond(x, set(s) | {i}) - cond(x, set(s)))
         assert phi == pytest.approx(brute)
-        assert _expected(tree) + phi.sum() == pytest.approx(cond(x, {0, 1, 2}))
+        assert forest.base() + phi.sum() == pytest.approx(cond(x, {0, 1, 2}))
 
 
 def test_shift_hours_wrap_past_midnight(spark):
