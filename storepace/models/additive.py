@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from storepace import config
 from storepace.functions.columns import weekday_sunday0
 from storepace.operators.profiling import exact_quantiles, trim_upper_quantile
+from storepace.session import materialize
 
 SMOOTH_TERMS = ("log_tenure_ln", "hours_since_open")
 WEEKDAYS = ("1", "2", "3", "4", "5", "6")  # weekday levels besides Sunday (0), the reference
@@ -170,21 +171,22 @@ def fit_additive(
             .join(assoc_re, "associate_factor", "left")
             .fillna({"store_re": 0.0, "associate_re": 0.0})
             .withColumn("offset", F.col("store_re") + F.col("associate_re"))
+            .persist()
         )
         glm = GeneralizedLinearRegression(
             family="tweedie", variancePower=power, linkPower=0.0, regParam=reg, maxIter=50,
             offsetCol="offset", labelCol="label", featuresCol="features",
         ).fit(cur)
         fixed = glm.setLinkPredictionCol("_eta").setPredictionCol("_p").transform(cur.withColumn("offset", F.lit(0.0)))
-        fixed = fixed.drop("_p").persist()
-        store_re = _group_update(fixed, "store_factor", F.exp(F.col("_eta") + F.col("associate_re")), power, kappa, "store_re").persist()
+        # Stored, so that the plan of a pass does not contain those of all passes before it.
+        updated = _group_update(fixed, "store_factor", F.exp(F.col("_eta") + F.col("associate_re")), power, kappa, "store_re")
+        store_re = materialize(updated, spark, "store-intercepts")
         with_store = fixed.drop("store_re").join(store_re, "store_factor", "left")
-        assoc_re = _group_update(
-            with_store, "associate_factor", F.exp(F.col("_eta") + F.col("store_re")), power, kappa, "associate_re"
-        ).persist()
-        fixed.unpersist()
+        updated = _group_update(with_store, "associate_factor", F.exp(F.col("_eta") + F.col("store_re")), power, kappa, "associate_re")
+        assoc_re = materialize(updated, spark, "associate-intercepts")
         before, deviance, done = deviance, glm.summary.deviance, done + 1
         settled = abs(before - deviance) <= tolerance * abs(deviance)
+        cur.unpersist()
     model = AdditiveModel(glm, bases, store_re, assoc_re, power, _feature_columns(bases))
     model.extra |= {"passes": done, "settled": settled, "kappa": kappa}
     _attach_covariance(model, frame)

@@ -70,3 +70,19 @@ def test_fit_settles_and_finds_known_effects(spark):
     overlap = {(r.term_a, r.term_b): r.r2 for r in additive.concurvity(spark, model, frame).collect()}
     assert len(overlap) == 6 and all(0 <= v <= 1 for v in overlap.values())
     assert overlap["s_log_tenure_ln", "s_hours_since_open"] < 0.05
+
+
+def test_plans_stay_small_however_many_passes_a_fit_takes(spark):
+    rows = [(50.0 + 7 * (i % 11), i / 40, float(i % 9), str(i % 7), 1000.0 + i % 5, float(i % 2), f"s{i % 3}", f"a{i % 12}") for i in range(120)]
+    frame = spark.createDataFrame(
+        rows,
+        "spgh_raw double, log_tenure_ln double, hours_since_open double, day_of_week string, store_goal double, "
+        "is_holiday_season double, store_factor string, associate_factor string",
+    ).coalesce(1)
+
+    def size(passes: int) -> int:
+        model = additive.fit_additive(frame, tolerance=-1.0, max_passes=passes)
+        assert model.extra["passes"] == passes
+        return len(model.associate_re._jdf.queryExecution().analyzed().toString())
+
+    assert size(3) < 1.5 * size(1)
