@@ -333,3 +333,13 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = {(r.store_id, r.business_date, r.associate_id): r.allocated_goal for r in allocation.allocate_goals(pred.repartition(1)).collect()}
     b = {(r.store_id, r.business_date, r.associate_id): r.allocated_goal for r in allocation.allocate_goals(pred.repartition(5)).collect()}
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], rel=1e-12) for k in a)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_trailing_sums_do_not_add_up_each_frame_anew(spark):
+    plan = _plan(rolling.rolling_history(_panel_rows(spark, 3), weeks=(2, 32)))
+    assert "RangeFrame, unboundedpreceding$()" in plan
+    assert "RangeFrame, -" not in plan
