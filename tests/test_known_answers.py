@@ -343,3 +343,17 @@ def test_trailing_sums_do_not_add_up_each_frame_anew(spark):
     plan = _plan(rolling.rolling_history(_panel_rows(spark, 3), weeks=(2, 32)))
     assert "RangeFrame, unboundedpreceding$()" in plan
     assert "RangeFrame, -" not in plan
+
+
+def test_goal_days_are_joined_without_broadcasts(spark):
+    goals = spark.createDataFrame(
+        [("1", dt.date(2025, 12, 1), "7", 1, 1, 1, 1, 1)],
+        "store_id string, business_date date, associate_id string, finance_goal int, store_goal int, rostered_hours int, goal_hours int, goal int",
+    )
+    amounts = goals.select("store_id", "business_date", "associate_id", F.lit(2).alias("net_sales"), F.lit(3).alias("gross_sales"))
+    first = goals.select("associate_id", F.lit(dt.date(2025, 1, 1)).alias("first_sale_date"), F.lit(True).alias("is_long_tenure"))
+    days = features.goal_days_with_sales(goals, amounts, amounts, first)
+    shifts = goals.select("store_id", "business_date", "associate_id", F.lit(8).alias("shift_duration"), F.lit(9).alias("max_possible_hours"))
+    found = features.corrected_goal_hours(days, shifts)
+    assert "Broadcast" not in _plan(found)
+    assert [(r.gross_sales, r.goal_hours_corrected) for r in found.collect()] == [(3, 1)]
