@@ -5,11 +5,13 @@ that are similar enough must share one of their first shingles, so each
 shared first shingle names a block: the smallest set that has it. Within a
 block the sets lie in a prefix tree; a set walks down the tree, counts the
 overlap once for all sets that start alike, and leaves a branch as soon as
-the shingles that remain cannot make up what is missing.
+the shingles that remain cannot make up what is missing, or the sketches of
+all its sets rule out a link.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,13 +97,18 @@ def sketch(tokens: np.ndarray) -> bytes:
     return np.packbits(np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) % 2 == 1).tobytes()
 
 
+def fold(long: np.ndarray, n: int) -> np.ndarray:
+    """The sketch of ``n`` numbers of the same set."""
+    return np.bitwise_xor.reduce(long.reshape(-1, n), axis=0)
+
+
 def has_possible_link(sketches: list[np.ndarray], size: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
     """Which sets of a block may be similar enough to another one of it."""
     part, whole = similarity
     found, length = np.zeros(len(size), bool), np.array([len(s) for s in sketches])
     for n in np.unique(length):  # sets with sketches of n numbers, against these and longer ones
         rows = np.flatnonzero(length >= n)
-        short = np.stack([np.bitwise_xor.reduce(sketches[i].reshape(-1, n), axis=0) for i in rows])
+        short = np.stack([fold(sketches[i], n) for i in rows])
         own, step = np.flatnonzero(length[rows] == n), max(1, (1 << 22) // short.size)
         for lo in range(0, len(own), step):
             now = own[lo : lo + step]
@@ -122,6 +129,13 @@ class PrefixTree:
         self.size = np.array([len(s) for s in self.sets])
         self.part, self.whole = similarity
         self.left = np.ones(len(sets), bool)
+        self.sketches = [np.frombuffer(sketch(s), np.uint64) for s in self.sets]
+        length = np.array([len(s) for s in self.sketches])
+        # by length: the sets with sketches of at least so many numbers, and these cut to it
+        self.short = {}
+        for n in np.unique(length).tolist():
+            rows = np.flatnonzero(length >= n)
+            self.short[n] = rows, np.stack([fold(self.sketches[i], n) for i in rows])
         shared = [self._shared(a, b) for a, b in zip(self.sets, self.sets[1:])]
         # node: first and last set, shingles before and after it, its children
         self.nodes: list[tuple[int, int, int, int, list[int]]] = []
@@ -145,18 +159,29 @@ class PrefixTree:
                 self.nodes[parent][4].append(number)
             if hi - lo > 1:
                 cuts = [lo, *(lo + 1 + np.flatnonzero(inner == to)).tolist(), hi]
-                stack += [(a, b, to, number) for a, b in zip(cuts, cuts[1:])]
+                # reversed, so that children are numbered in the order of their sets
+                stack += [(a, b, to, number) for a, b in zip(cuts, cuts[1:])][::-1]
         return top
 
-    def take_similar(self, x: np.ndarray) -> list[int]:
-        """Sets similar enough to ``x``, which leave the tree."""
-        found, stack = [], [(self.root, 0, 0)]
+    def _possible(self, i: int) -> np.ndarray:
+        """Which sets may be similar enough to set ``i`` by their sketches."""
+        near = np.zeros(len(self.sets), bool)
+        for n, (rows, short) in self.short.items():
+            if n <= len(self.sketches[i]):  # the longest sketch that both sets have decides
+                differ = np.bitwise_count(fold(self.sketches[i], n) ^ short).sum(-1, dtype=np.int64)
+                near[rows] = differ * (self.whole + self.part) <= (self.whole - self.part) * (self.size[i] + self.size[rows])
+        return near
+
+    def take_similar(self, i: int) -> list[int]:
+        """Sets similar enough to set ``i``, which leave the tree."""
+        wanted = np.flatnonzero(self.left & self._possible(i)).tolist()
+        if not wanted:
+            return []
+        x, found, stack = self.sets[i], [], [(self.root, 0, 0)]
         both = self.part + self.whole
         while stack:
             node, overlap, seen = stack.pop()
             lo, hi, depth, to, children = self.nodes[node]
-            if not self.left[lo:hi].any():
-                continue
             if to > depth:
                 own = self.sets[lo][depth:to]
                 at = np.searchsorted(x, own)
@@ -167,8 +192,12 @@ class PrefixTree:
             if most * both < self.part * (len(x) + int(size.min())):
                 continue
             if children:
-                stack += [(c, overlap, seen) for c in children]
-            elif self.left[lo] and overlap * both >= self.part * (len(x) + len(self.sets[lo])):
+                at = bisect_left(wanted, lo)
+                while at < len(wanted) and wanted[at] < hi:  # only children with wanted sets
+                    child = children[bisect_right(children, wanted[at], key=lambda c: self.nodes[c][0]) - 1]
+                    stack.append((child, overlap, seen))
+                    at = bisect_left(wanted, self.nodes[child][1])
+            elif overlap * both >= self.part * (len(x) + len(self.sets[lo])):
                 self.left[lo] = False
                 found.append(lo)
         return found
@@ -180,7 +209,7 @@ class PrefixTree:
                 self.left[first] = False
                 group = [first]
                 for i in group:  # grows while it is read
-                    group += self.take_similar(self.sets[i])
+                    group += self.take_similar(i)
                 yield [self.order[i] for i in group]
 
 
