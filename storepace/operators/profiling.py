@@ -65,11 +65,13 @@ def level_profile(df: DataFrame, cols: Sequence[str], target: str, is_training:
     level costs no more than a rare one. NULL is a level.
     """
     levels = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in cols]
-    rows = df.select(F.explode(F.array(*levels)).alias("v"), F.col(target).cast("double").alias("y"), is_training.alias("train"))
+    rows = df.select(F.explode(F.array(*levels)).alias("v"), F.col(target).alias("y"), is_training.alias("train"))
+    known = F.when(F.col("train"), F.col("y"))
     return rows.groupBy("v.column_name", "v.level").agg(
         F.count(F.when(F.col("train"), 1)).alias("train_rows"),
         F.count(F.when(~F.col("train"), 1)).alias("holdout_rows"),
-        F.avg(F.when(F.col("train"), F.col("y"))).alias(f"train_mean_{target}"),
+        # Summed in its own type: the mean of decimals does not depend on the order of rows.
+        (F.sum(known).cast("double") / F.nullif(F.count(known), F.lit(0))).alias(f"train_mean_{target}"),
     )
 
 
