@@ -246,7 +246,8 @@ CATEGORY_LEVEL_PROFILE_SQL = inputs.with_ctes(
     ),
     "\nUNION ALL\n".join(
         f"""SELECT '{name}' AS column_name, CAST({value} AS VARCHAR) AS level, COUNT(CASE WHEN train THEN 1 END) AS train_rows,
-       COUNT(CASE WHEN NOT train THEN 1 END) AS holdout_rows, AVG(CASE WHEN train THEN CAST(spgh AS DOUBLE) END) AS train_mean_spgh
+       COUNT(CASE WHEN NOT train THEN 1 END) AS holdout_rows,
+       CAST(SUM(CASE WHEN train THEN spgh END) AS DOUBLE) / COUNT(CASE WHEN train THEN spgh END) AS train_mean_spgh
 FROM gated GROUP BY 2"""
         for name, value in CATEGORY_COLUMNS.items()
     ),
